@@ -3,24 +3,151 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from phrasemill.jobs.common import prepare
-from phrasemill.plans import web
+from phrasemill.operators import pages as page_ops
+from phrasemill.operators import sketches
+from phrasemill.operators.links import (allow_list_coverage as coverage,
+                                        allow_list_share_by_host as share_by_host,
+                                        anchor_text_by_target as by_target,
+                                        nofollow_share_by_host as nofollow_share)
+from phrasemill.operators.phrases import MIN_COUNT
+from phrasemill.plans import phrase_stats, web
 from phrasemill.sources import tables
 
 
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.archive_records(prepare(spark), folder)
+
+
+def _ids(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.nonspam_ids(spark, folder)
+
+
 def web_phrase_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned title and link phrases of all archive records, seen >= 3 times."""
-    return web.web_phrase_counts(tables.archive_records(prepare(spark), folder))
+    return web.web_phrase_counts(_records(spark, folder))
 
 
 def trusted_phrase_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Followed-link phrases of allow-listed pages, seen >= 3 times."""
-    prepare(spark)
-    return web.trusted_phrase_counts(tables.archive_records(spark, folder),
-                                     tables.nonspam_ids(spark, folder))
+    return web.trusted_phrase_counts(_records(spark, folder), _ids(spark, folder))
 
 
 def page_table_phrase_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The web phrase job over the decoded ``pages`` table."""
     return web.page_table_phrase_counts(tables.pages(prepare(spark), folder))
+
+
+def count_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned web phrase with its count, no minimum."""
+    return phrase_stats.count_phrases_table(_records(spark, folder))
+
+
+def phrase_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return phrase_stats.phrase_rank(_records(spark, folder))
+
+
+def phrase_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return phrase_stats.phrase_counts_by_source(_records(spark, folder))
+
+
+def phrase_page_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return phrase_stats.phrase_page_frequency(_records(spark, folder))
+
+
+def phrase_counts_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    return phrase_stats.phrase_counts_by_host(_records(spark, folder))
+
+
+def top_phrases_per_host(spark: SparkSession, folder: str) -> DataFrame:
+    return phrase_stats.top_phrases_per_host(_records(spark, folder))
+
+
+def phrase_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return phrase_stats.phrase_monthly_trend(_records(spark, folder))
+
+
+def record_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return page_ops.record_keys(_records(spark, folder))
+
+
+def decode_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return page_ops.decode_payloads(_records(spark, folder))
+
+
+def identified_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return page_ops.identified_pages(_records(spark, folder))
+
+
+def page_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return page_ops.page_titles(_records(spark, folder))
+
+
+def page_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    return page_ops.page_anchors(_records(spark, folder))
+
+
+def text_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    return page_ops.text_anchors(page_ops.page_anchors(_records(spark, folder)))
+
+
+def followed_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    return page_ops.followed_anchors(page_ops.page_anchors(_records(spark, folder)))
+
+
+def allowed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return page_ops.allowed_pages(_records(spark, folder), _ids(spark, folder))
+
+
+def unescape_text(spark: SparkSession, folder: str) -> DataFrame:
+    return phrase_stats.unescape_text(_records(spark, folder))
+
+
+def split_on_punctuation(spark: SparkSession, folder: str) -> DataFrame:
+    return phrase_stats.split_on_punctuation_table(_records(spark, folder))
+
+
+def split_on_colon(spark: SparkSession, folder: str) -> DataFrame:
+    return phrase_stats.split_on_colon_table(_records(spark, folder))
+
+
+def normalize_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    return phrase_stats.normalize_phrases_table(_records(spark, folder))
+
+
+def anchor_text_by_target(spark: SparkSession, folder: str) -> DataFrame:
+    return by_target(_records(spark, folder))
+
+
+def nofollow_share_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    return nofollow_share(_records(spark, folder))
+
+
+def allow_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage(_records(spark, folder), _ids(spark, folder))
+
+
+def allow_list_share_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    return share_by_host(_records(spark, folder), _ids(spark, folder))
+
+
+def approx_distinct_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_phrases(web.web_phrase_occurrences(_records(spark, folder)))
+
+
+def approx_heavy_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitters(web.count_all_phrases(_records(spark, folder)))
+
+
+__all__ = [name for name in dir() if not name.startswith("_") and name not in
+           {"annotations", "DataFrame", "SparkSession", "F", "prepare", "page_ops", "sketches",
+            "coverage", "share_by_host", "by_target", "nofollow_share", "MIN_COUNT",
+            "phrase_stats", "web", "tables"}]
+
+
+def incremental_phrase_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Web phrase counts kept in a keyed table merged month by month."""
+    from phrasemill.plans.incremental import incremental_phrase_counts as run
+    return run(_records(spark, folder))

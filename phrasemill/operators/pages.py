@@ -113,3 +113,22 @@ def allowed_pages(records: DataFrame, id_lines: DataFrame) -> DataFrame:
     joined = rows.join(id_multiplicity(id_lines), "trec_id")
     return joined.select(*POSITION, "trec_id",
                          (F.col("rows") * F.col("copies")).alias("copies"))
+
+
+# -- reference SQL ----------------------------------------------------------
+# DuckDB statements over views named after the input tables, stating what
+# the jobs above return; the tests compare each job with its statement.
+
+RECORD_KEYS_SQL = """
+        SELECT DISTINCT warc_file, record_no, warc_type, target_uri, trec_id FROM archive_records"""
+
+IDENTIFIED_PAGES_SQL = """
+        SELECT DISTINCT warc_file, record_no, trec_id FROM archive_records
+        WHERE trec_id IS NOT NULL"""
+
+ALLOWED_PAGES_SQL = """
+        WITH pages AS (SELECT warc_file, record_no, trec_id, count(*) AS rows FROM archive_records
+                       WHERE trec_id IS NOT NULL GROUP BY 1, 2, 3),
+             ids AS (SELECT trec_id, count(*) AS times FROM nonspam_ids GROUP BY 1)
+        SELECT warc_file, record_no, p.trec_id, rows * times AS copies
+        FROM pages p JOIN ids i ON i.trec_id = p.trec_id"""

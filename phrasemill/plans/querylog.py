@@ -73,3 +73,56 @@ def heldout_query_counts(log: DataFrame, seed: int = DEFAULT_SEED,
                          scale: int = SAMPLE_SCALE, cutoff: str = CUTOFF) -> DataFrame:
     """Held-out query counts thinned by frequency, counts unchanged."""
     return sample_by_count(heldout_query_counts_full(log, cutoff), seed, scale)
+
+
+# -- reference SQL ----------------------------------------------------------
+# DuckDB statements over views named after the input tables, stating what
+# the jobs above return; the tests compare each job with its statement.
+
+# Reference SQL (DuckDB): the lines each mode of the query-count job counts,
+# and the resulting train and test count tables.
+COUNTED_QUERIES_SQL = r"""
+counted AS (
+  SELECT query,
+         CASE WHEN CAST(anon_id AS INTEGER) % 100 <> 99 AND query_time < '2006-05-09' THEN 'train'
+              WHEN CAST(anon_id AS INTEGER) % 100 = 99 AND query_time > '2006-05-09' THEN 'test'
+         END AS mode
+  FROM query_log
+  WHERE coalesce(query_time, '') <> ''
+    AND regexp_full_match(anon_id, '[+-]?[0-9]+')
+    AND TRY_CAST(anon_id AS INTEGER) IS NOT NULL
+    AND coalesce(item_rank, '') = '' AND coalesce(click_url, '') = ''
+    AND length(query) >= 2
+    AND regexp_matches(query, '[a-z]')
+    AND NOT regexp_matches(query, '\.[a-z]')
+    AND NOT regexp_matches(query, '[\n\r\x{85}\x{2028}\x{2029}]')
+),
+train AS (SELECT query AS text, count(*) AS cnt FROM counted WHERE mode = 'train' GROUP BY query),
+test AS (SELECT query AS text, count(*) AS cnt FROM counted WHERE mode = 'test' GROUP BY query)"""
+
+TRAIN_QUERY_COUNTS_SQL = f"WITH {COUNTED_QUERIES_SQL} SELECT cnt, text FROM train"
+
+HELDOUT_QUERY_COUNTS_FULL_SQL = f"WITH {COUNTED_QUERIES_SQL} SELECT cnt, text FROM test"
+
+HOLDOUT_SPLIT_SQL = r"""
+        SELECT anon_id, query, query_time, item_rank, click_url, split FROM (
+          SELECT *, CASE
+            WHEN CAST(anon_id AS INTEGER) % 100 <> 99 AND query_time < '2006-05-09' THEN 'train'
+            WHEN CAST(anon_id AS INTEGER) % 100 = 99 AND query_time > '2006-05-09' THEN 'test'
+          END AS split
+          FROM query_log
+          WHERE coalesce(query_time, '') <> ''
+            AND regexp_full_match(anon_id, '[+-]?[0-9]+')
+            AND TRY_CAST(anon_id AS INTEGER) IS NOT NULL)
+        WHERE split IS NOT NULL"""
+
+UNCLICKED_EVENTS_SQL = r"""
+        SELECT anon_id, query, query_time FROM query_log
+        WHERE coalesce(query_time, '') <> ''
+          AND coalesce(item_rank, '') = '' AND coalesce(click_url, '') = ''"""
+
+TEXTUAL_QUERIES_SQL = r"""
+        SELECT query, (length(query) >= 2 AND regexp_matches(query, '[a-z]')
+                       AND NOT regexp_matches(query, '\.[a-z]')
+                       AND NOT regexp_matches(query, '[\n\r\x{85}\x{2028}\x{2029}]')) AS textual
+        FROM (SELECT DISTINCT query FROM query_log WHERE query IS NOT NULL)"""
