@@ -151,3 +151,13 @@ def incremental_phrase_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Web phrase counts kept in a keyed table merged month by month."""
     from phrasemill.plans.incremental import incremental_phrase_counts as run
     return run(_records(spark, folder))
+
+
+def phrase_count_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Web phrase counts written as ordered count-TAB-text part files below
+    the checkpoint folder, then read back with their line numbers."""
+    from phrasemill.session import scratch_folder
+    from phrasemill.sources.counts import read_counts, write_counts
+    out = scratch_folder(prepare(spark), "phrase-count-export")
+    write_counts(web.web_phrase_counts(_records(spark, folder)), out)
+    return read_counts(spark, out).orderBy("line_no")

@@ -1,0 +1,9 @@
+"""Streaming versions of the counting jobs.
+
+Every job reads its input as a Structured Streaming source and merges each
+micro-batch into a keyed table kept by ``plans.incremental.VersionedTable``
+through ``foreachBatch``.  The stream's checkpoint records source progress;
+the table's log records merged batch ids.  A batch replayed after a failure
+or restart carries the same id and is skipped, so no row is lost or counted
+twice.  No watermark is set: late rows count in their own key however late.
+"""
