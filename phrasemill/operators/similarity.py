@@ -32,9 +32,15 @@ def shingle_sets(pages: DataFrame, key: str = "record_id", html: str = "html") -
     return with_words.select(key, F.array_sort(F.array_distinct(shingles)).alias("shingles"))
 
 
+def _seeded_hash(seed: int):
+    """A one-argument hash function for ``transform`` (a two-argument lambda
+    would receive the element's index instead of a seed)."""
+    return lambda h: F.xxhash64(F.lit(seed), h)
+
+
 def minhash_signature(shingles, size: int):
     """``size`` minimum hash values of a shingle-hash array."""
-    return F.array(*[F.array_min(F.transform(shingles, lambda h, s=seed: F.xxhash64(F.lit(s), h)))
+    return F.array(*[F.array_min(F.transform(shingles, _seeded_hash(seed)))
                      for seed in range(size)])
 
 
