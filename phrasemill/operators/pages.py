@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.html import decode_payload, page_from_html, page_from_payload
 from phrasemill.functions.text import ascii_lower
+from phrasemill.plans.sizing import spread_over_slots
 
 POSITION = ["warc_file", "record_no"]
 NOFOLLOW = "nofollow"
@@ -47,12 +48,16 @@ def identified_pages(records: DataFrame) -> DataFrame:
 def scan_records(records: DataFrame, *keep: str) -> DataFrame:
     """Scan every record's payload into ``page`` (title and links), keeping
     the named columns; repeated rows are scanned as they come."""
-    return records.select(*keep, page_from_payload("payload").alias("page"))
+    columns = list(dict.fromkeys([*keep, "payload"]))
+    spread = spread_over_slots(records.select(*columns))
+    return spread.select(*keep, page_from_payload("payload").alias("page"))
 
 
 def scan_html(pages: DataFrame, html: str = "html", *keep: str) -> DataFrame:
     """Scan an already decoded HTML column into ``page``."""
-    return pages.select(*keep, page_from_html(html).alias("page"))
+    columns = list(dict.fromkeys([*keep, html]))
+    spread = spread_over_slots(pages.select(*columns))
+    return spread.select(*keep, page_from_html(html).alias("page"))
 
 
 def page_titles(records: DataFrame) -> DataFrame:
