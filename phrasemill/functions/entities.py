@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from phrasemill.functions.columns import evaluated_once
+
 _REFERENCE = re.compile(r"&(?:#([xX])([0-9A-Fa-f]+)|#([0-9]+)|([A-Za-z][A-Za-z0-9]*));")
 
 
@@ -55,3 +57,6 @@ def unescape_html(text: pa.Array) -> pa.Array:
     if not pc.any(has_amp).as_py():
         return text
     return pa.array([unescape_html4(t) for t in text.to_pylist()], type=pa.string())
+
+
+unescape_html = evaluated_once(unescape_html)

@@ -31,6 +31,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from phrasemill.functions.columns import evaluated_once
+
 # Whitespace collapsed in extracted text: space, tab, LF, CR, FF and NBSP.
 _WHITESPACE = " \t\n\r\f\u00a0"
 _WHITESPACE_RUN = re.compile("[ \t\n\r\f\u00a0]+")
@@ -187,6 +189,9 @@ def payload_body_offset(payload: pa.Array) -> pa.Array:
     return pa.array([body_offset(p) for p in payload.to_pylist()], type=pa.int32())
 
 
+payload_body_offset = evaluated_once(payload_body_offset)
+
+
 @F.arrow_udf(DECODED_TYPE)
 def decode_payload(payload: pa.Array) -> pa.Array:
     """Arrow UDF: the decoded page of each payload, with a validity flag."""
@@ -199,12 +204,18 @@ def decode_payload(payload: pa.Array) -> pa.Array:
                                       names=["html", "valid_utf8"])
 
 
+decode_payload = evaluated_once(decode_payload)
+
+
 @F.arrow_udf(PAGE_TYPE)
 def page_from_html(html: pa.Array) -> pa.Array:
     """Arrow UDF: title and links of each HTML document."""
     return pa.array([scan_page(h) for h in html.to_pylist()], type=_PAGE_ARROW)
 
 
+page_from_html = evaluated_once(page_from_html)
+
+
 @F.arrow_udf(PAGE_TYPE)
 def page_from_payload(payload: pa.Array) -> pa.Array:
     """Arrow UDF: decode and scan each HTTP payload in one pass."""
@@ -213,3 +224,6 @@ def page_from_payload(payload: pa.Array) -> pa.Array:
         decoded = decode_body(p)
         pages.append(None if decoded is None else scan_page(decoded[0]))
     return pa.array(pages, type=_PAGE_ARROW)
+
+
+page_from_payload = evaluated_once(page_from_payload)

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from phrasemill.functions.columns import as_column
+from phrasemill.functions.columns import as_column, evaluated_once
 from phrasemill.functions.text import ascii_lower
 
 
@@ -77,6 +77,9 @@ def resolve_link(base: pa.Array, href: pa.Array) -> pa.Array:
                     type=pa.string())
 
 
+resolve_link = evaluated_once(resolve_link)
+
+
 def normalize_url(uri) -> Column:
     """A page URL in the form links resolve to (scheme and host lower-cased)."""
     return resolve_link(as_column(uri), F.lit(""))

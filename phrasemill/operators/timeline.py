@@ -17,14 +17,18 @@ def with_previous(df: DataFrame, key: list[str], chunk: str, order: list[str],
                   carry: list[str]) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: its value on the preceding
     row of the same key in ``order`` (null on a key's first row).  ``order``
-    must sort chunks in the same order as ``chunk``."""
+    must sort chunks in the same order as ``chunk``.
+
+    The chunk summaries come from the same windowed rows, so the input is
+    read and shuffled once.
+    """
     inner = Window.partitionBy(*key, chunk).orderBy(*order)
-    local = df.withColumn("_pos", F.row_number().over(inner))
+    local = df.withColumn("_pos", F.row_number().over(inner)) \
+        .withColumn("_is_last", F.lead(F.lit(1)).over(inner).isNull())
     for c in carry:
         local = local.withColumn(f"prev_{c}", F.lag(c).over(inner))
-    last = df.groupBy(*key, chunk).agg(
-        F.max_by(F.struct(*[F.col(c) for c in carry]),
-                 F.struct(*[F.col(c) for c in order])).alias("_last"))
+    last = local.where("_is_last").select(
+        *key, chunk, F.struct(*[F.col(c) for c in carry]).alias("_last"))
     across = Window.partitionBy(*key).orderBy(chunk)
     boundary = last.select(*key, chunk, F.lag("_last").over(across).alias("_prev_last"))
     joined = local.join(boundary, key + [chunk])
@@ -32,7 +36,7 @@ def with_previous(df: DataFrame, key: list[str], chunk: str, order: list[str],
         joined = joined.withColumn(
             f"prev_{c}", F.when(F.col("_pos") == 1, F.col(f"_prev_last.{c}"))
             .otherwise(F.col(f"prev_{c}")))
-    return joined.drop("_pos", "_prev_last")
+    return joined.drop("_pos", "_is_last", "_prev_last")
 
 
 def with_running_count(df: DataFrame, key: list[str], chunk: str, order: list[str],
@@ -44,7 +48,8 @@ def with_running_count(df: DataFrame, key: list[str], chunk: str, order: list[st
     inner = (Window.partitionBy(*key, chunk).orderBy(*order)
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     local = df.withColumn("_run", F.sum(as_int).over(inner))
-    per_chunk = df.groupBy(*key, chunk).agg(F.sum(as_int).alias("_n"))
+    # The running count of a chunk's last rows is the chunk's total.
+    per_chunk = local.groupBy(*key, chunk).agg(F.max("_run").alias("_n"))
     before = (Window.partitionBy(*key).orderBy(chunk)
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = per_chunk.select(*key, chunk,
