@@ -81,5 +81,12 @@ resolve_link = evaluated_once(resolve_link)
 
 
 def normalize_url(uri) -> Column:
-    """A page URL in the form links resolve to (scheme and host lower-cased)."""
-    return resolve_link(as_column(uri), F.lit(""))
+    """A page URL with scheme and host (the authority) ASCII lower-cased and
+    everything else kept; a URL without '://' is kept as it is."""
+    u = as_column(uri)
+    pos = F.instr(u, "://")
+    scheme = F.substring_index(u, "://", 1)
+    authority = F.regexp_extract(u, r"://([^/?#]*)", 1)
+    rest = F.regexp_extract(u, r"(?s)://[^/?#]*(.*)$", 1)
+    return F.when(pos > 0, F.concat(ascii_lower(scheme), F.lit("://"), ascii_lower(authority),
+                                    rest)).otherwise(u)

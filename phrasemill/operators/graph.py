@@ -20,12 +20,13 @@ CHECKPOINT_EVERY = 5
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
-             tolerance: float = 1e-10, max_iterations: int = 200) -> DataFrame:
+             tolerance: float = 1e-10, max_iterations: int = 300) -> DataFrame:
     """PageRank of ``nodes(node)`` over directed ``edges(src, dst)``.
 
     Duplicate edges and self-links are removed and edges must join nodes.
     Rank of dangling nodes is spread evenly over all nodes, so ranks sum to
-    one.  Iterates until the L1 change falls below ``tolerance``.
+    one.  Iterates until a step changes the ranks by less than
+    ``tolerance`` (L1).
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -37,8 +38,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
              .join(nodes.withColumnRenamed("node", "src"), "src", "left_semi")
              .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi"))
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    # The edge table is static: partition it by source once, so each
+    # iteration moves only the (node, rank) table to it.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     weighted = (edges.join(out_degree, "src")
-                .select("src", "dst", (1.0 / F.col("deg")).alias("w"))).checkpoint()
+                .select("src", "dst", (1.0 / F.col("deg")).alias("w"))
+                .repartition(parts, "src")).checkpoint()
     has_out = out_degree.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = (nodes.join(has_out, "node", "left")
              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
@@ -56,6 +61,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
                        ((1 - damping) / n
                         + damping * (F.coalesce("c", F.lit(0.0))
                                      + F.coalesce("d", F.lit(0.0)) / n)).alias("rank")))
+        # Materialize every step (the next one reads the ranks three times);
+        # every few steps the copy is a checkpoint, which also cuts lineage.
         new = new.checkpoint() if i % CHECKPOINT_EVERY == 0 else new.cache()
         change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks.unpersist()

@@ -84,3 +84,11 @@ def test_unescape_html4(text, expected):
 ])
 def test_resolve_url(base, href, expected):
     assert resolve_url(base, href) == expected
+
+
+def test_normalize_url(spark):
+    from phrasemill.functions.urls import normalize_url
+    rows = [("HTTP://WWW.Example.TEST/Path?Q=1#F",), ("https://h.example",), ("no scheme",)]
+    got = [r.n for r in spark.createDataFrame(rows, "u string")
+           .select(normalize_url("u").alias("n")).collect()]
+    assert got == ["http://www.example.test/Path?Q=1#F", "https://h.example", "no scheme"]
