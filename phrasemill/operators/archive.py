@@ -7,7 +7,7 @@ the record is read and only those small values are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.html import payload_body_offset
@@ -169,7 +169,7 @@ def merge_latest(table: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 __all__ = ["archive_record_audit", "split_clean_and_quarantine", "archive_file_summary",
            "crawl_daily_volume", "duplicate_payloads", "page_size_quantiles",
-           "latest_capture_per_url", "merge_latest", "body_facts", "position_facts", "Window"]
+           "latest_capture_per_url", "merge_latest", "body_facts", "position_facts"]
 
 
 # -- reference SQL ----------------------------------------------------------

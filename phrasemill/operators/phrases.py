@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.entities import unescape_html
-from phrasemill.functions.text import normalize_phrase, split_on_colon, split_on_punctuation
-from phrasemill.operators.pages import is_followed
+from phrasemill.functions.text import (ascii_lower, normalize_phrase, split_on_colon,
+                                       split_on_punctuation)
+from phrasemill.operators.pages import NOFOLLOW
 
 MIN_COUNT = 3
 
@@ -29,9 +30,13 @@ def page_texts(scanned: DataFrame, *keep: str, titles: bool = True,
     with ``followed_only``, when rel is not exactly 'nofollow').
     """
     page = F.col("page")
-    link_ok = (lambda a: (a["text"] != "") & F.coalesce(
-        F.translate(a["rel"], "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-        != "nofollow", F.lit(True))) if followed_only else (lambda a: a["text"] != "")
+
+    def link_ok(a):
+        kept = a["text"] != ""
+        if followed_only:
+            kept = kept & F.coalesce(ascii_lower(a["rel"]) != NOFOLLOW, F.lit(True))
+        return kept
+
     links = F.transform(F.filter(F.coalesce(page["anchors"], F.array()), link_ok),
                         lambda a: F.struct(F.lit("link").alias("source"),
                                            a["text"].alias("text")))

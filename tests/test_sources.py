@@ -3,8 +3,6 @@
 import gzip
 import os
 
-from pyspark.sql import functions as F
-
 from phrasemill.sources.counts import read_counts, write_counts
 from phrasemill.sources.text import format_query_log, read_id_list, read_query_log
 from phrasemill.sources.warc import iter_records, read_warc

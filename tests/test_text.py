@@ -1,8 +1,6 @@
 """Phrase cleaning and splitting, on hand-derived cases."""
 
 import pytest
-from pyspark.sql import functions as F
-
 from phrasemill.functions.text import (count_terms, normalize_phrase, split_on_colon,
                                        split_on_punctuation, split_terms)
 
