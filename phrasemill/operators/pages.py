@@ -45,12 +45,15 @@ def identified_pages(records: DataFrame) -> DataFrame:
             .select(*POSITION, "trec_id").dropDuplicates(POSITION))
 
 
-def scan_records(records: DataFrame, *keep: str) -> DataFrame:
+def scan_records(records: DataFrame, *keep: str, spread: bool = True) -> DataFrame:
     """Scan every record's payload into ``page`` (title and links), keeping
-    the named columns; repeated rows are scanned as they come."""
+    the named columns; repeated rows are scanned as they come.  With
+    ``spread``, a small input is first spread over all task slots."""
     columns = list(dict.fromkeys([*keep, "payload"]))
-    spread = spread_over_slots(records.select(*columns))
-    return spread.select(*keep, page_from_payload("payload").alias("page"))
+    rows = records.select(*columns)
+    if spread:
+        rows = spread_over_slots(rows)
+    return rows.select(*keep, page_from_payload("payload").alias("page"))
 
 
 def scan_html(pages: DataFrame, html: str = "html", *keep: str) -> DataFrame:
