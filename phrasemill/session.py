@@ -34,17 +34,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep state write below this folder, which every
-    executor can reach.  The setting is read from the session; the library
-    never invents a machine-local folder.
+    executor can reach.  The setting is read from the session.  Only in local
+    mode, where all executors share one machine, is a fresh temporary folder
+    used when none is set; on a cluster the setting is required.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors (for example on HDFS or an object store)")
-    spark.sparkContext.setCheckpointDir(value)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by "
+                "all executors (for example on HDFS or an object store)")
+        import tempfile
+        value = tempfile.mkdtemp(prefix="phrasemill-checkpoints-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
