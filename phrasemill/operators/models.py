@@ -77,7 +77,7 @@ def spam_page_classifier(records: DataFrame, id_lines: DataFrame,
 
 # -- query language model ---------------------------------------------------
 
-BOS, EOS, UNKNOWN = "<s>", "</s>", "<unk>"
+BOS, EOS = "<s>", "</s>"
 
 
 def _tokens(queries: DataFrame) -> DataFrame:
@@ -96,11 +96,13 @@ def _bigrams(tokens: DataFrame) -> DataFrame:
 
 
 def bigram_perplexity(train: DataFrame, test: DataFrame, lam: float = 0.7) -> DataFrame:
-    """Perplexity of an interpolated bigram model on weighted test queries.
+    """Perplexity of unigram and interpolated bigram models on weighted
+    test queries: one row per model order.
 
-    P(w | v) = lam * c(v, w) / c(v) + (1 - lam) * P1(w), with P1 the add-one
-    unigram model over the training vocabulary plus an unknown word.  Train
-    and test are ``(text, cnt)`` count tables.
+    P1(w) is the add-one unigram model over the training vocabulary plus an
+    unknown word; P2(w | v) = lam * c(v, w) / c(v) + (1 - lam) * P1(w).
+    Sentence boundaries are tokens, so the end of a query is predicted too.
+    Train and test are ``(text, cnt)`` count tables.
     """
     train_bi = _bigrams(_tokens(train))
     uni = train_bi.groupBy(F.col("w").alias("tok")).agg(F.sum("weight").alias("c"))
@@ -117,11 +119,16 @@ def bigram_perplexity(train: DataFrame, test: DataFrame, lam: float = 0.7) -> Da
     p_uni = (F.coalesce("cw", F.lit(0)) + 1) / (F.col("n_tokens") + F.col("vocab") + 1)
     p_bi = F.when(F.col("cv") > 0, F.coalesce("cvw", F.lit(0)) / F.col("cv")).otherwise(0.0)
     p = F.lit(lam) * p_bi + F.lit(1 - lam) * p_uni
-    return scored.agg(
-        F.lit(2).alias("order"),
+    weight = F.sum("weight")
+    stats = scored.agg(
         F.first("n_tokens").cast("long").alias("train_tokens"),
         F.first("vocab").cast("long").alias("vocabulary"),
-        F.sum("weight").cast("long").alias("test_tokens"),
-        (F.sum(F.when(F.col("cw").isNull(), F.col("weight")).otherwise(0))
-         / F.sum("weight")).alias("oov_rate"),
-        F.exp(-F.sum(F.col("weight") * F.log(p)) / F.sum("weight")).alias("perplexity"))
+        weight.cast("long").alias("test_tokens"),
+        (F.sum(F.when(F.col("cw").isNull(), F.col("weight")).otherwise(0)) / weight)
+        .alias("oov_rate"),
+        F.exp(-F.sum(F.col("weight") * F.log(p_uni)) / weight).alias("ppl1"),
+        F.exp(-F.sum(F.col("weight") * F.log(p)) / weight).alias("ppl2"))
+    by_order = F.array(F.struct(F.lit(1).alias("order"), F.col("ppl1").alias("perplexity")),
+                       F.struct(F.lit(2).alias("order"), F.col("ppl2").alias("perplexity")))
+    return stats.select(F.inline(by_order), "train_tokens", "vocabulary", "test_tokens",
+                        "oov_rate")

@@ -22,5 +22,8 @@ def test_spam_page_classifier(spark, sf001):
 
 
 def test_query_language_model(spark, sf001):
-    row = cross.query_language_model(spark, sf001).first()
-    assert row.test_tokens > 0 and 1.0 < row.perplexity < math.inf
+    rows = {r.order: r for r in cross.query_language_model(spark, sf001).collect()}
+    assert set(rows) == {1, 2}
+    assert all(r.test_tokens > 0 and 1.0 < r.perplexity < math.inf for r in rows.values())
+    # context helps: the bigram model predicts held-out queries better
+    assert rows[2].perplexity < rows[1].perplexity
