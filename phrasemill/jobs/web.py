@@ -161,3 +161,14 @@ def phrase_count_export(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_folder(prepare(spark), "phrase-count-export")
     write_counts(web.web_phrase_counts(_records(spark, folder)), out)
     return read_counts(spark, out).orderBy("line_no")
+
+
+def host_link_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Followed links and linking pages per (source host, target host)."""
+    from phrasemill.operators.links import host_link_counts as counts
+    return counts(_records(spark, folder))
+
+
+def phrase_counts_by_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrase counts by URL path depth of the page, seen >= 3 times there."""
+    return phrase_stats.phrase_counts_by_depth(_records(spark, folder))

@@ -64,6 +64,22 @@ def phrase_monthly_trend(records: DataFrame, min_count: int = MIN_COUNT) -> Data
     return frequent_phrases(monthly, min_count).select("month", "text", "cnt")
 
 
+def url_path_depth(uri):
+    """Number of non-empty path segments of a URI (0 for a site root)."""
+    path = F.regexp_extract(uri, r"://[^/?#]*([^?#]*)", 1)
+    return F.size(F.filter(F.split(path, "/"), lambda seg: seg != ""))
+
+
+def phrase_counts_by_depth(records: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """Phrase counts by the path depth of the page's URL, kept when seen
+    ``min_count`` times at that depth: navigation anchors on site roots
+    (depth 0) set apart from anchors on deep pages."""
+    occ = web_phrase_occurrences(records, "target_uri")
+    by_depth = count_phrases(occ.select(url_path_depth(F.col("target_uri")).alias("depth"),
+                                        "text"), "depth")
+    return frequent_phrases(by_depth, min_count).select("depth", "text", "cnt")
+
+
 # -- the intermediate steps of the phrase jobs, as tables -------------------
 
 def _title_and_link_texts(records: DataFrame) -> DataFrame:

@@ -158,3 +158,24 @@ def test_link_graph(spark, folder, rows):
     assert {r.node for r in got_nodes.collect()} == nodes
     got = {(r.src, r.dst) for r in got_edges.collect()}
     assert {e for e in got if e[1] in nodes and e[0] != e[1]} == edges
+
+
+def test_host_link_counts(spark, folder, rows):
+    links = collections.Counter()
+    pages = collections.defaultdict(set)
+    for key, rs in positions(rows).items():
+        r = rs[0]
+        if r["warc_type"] != "response" or r["target_uri"] is None:
+            continue
+        src = host(r["target_uri"])
+        for a in scan_page(decode_body(r["payload"])[0])["anchors"]:
+            if a["text"] == "" or (a["rel"] is not None and a["rel"].lower() == "nofollow"):
+                continue
+            t = resolve_url(r["target_uri"], a["href"])
+            if t is None or src is None or host(t) is None:
+                continue
+            links[(src, host(t))] += 1
+            pages[(src, host(t))].add(key)
+    got = {(r.source_host, r.target_host): (r.links, r.pages)
+           for r in web.host_link_counts(spark, folder).collect()}
+    assert got == {k: (v, len(pages[k])) for k, v in links.items()}

@@ -55,6 +55,11 @@ def host(uri):
     return h.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
 
 
+def depth(uri):
+    m = re.search(r"://[^/?#]*([^?#]*)", uri)
+    return len([seg for seg in m.group(1).split("/") if seg]) if m else 0
+
+
 def web_occurrences(folder):
     """(position, host, month, source, phrase) of every occurrence."""
     t = pq.read_table(f"{folder}/archive_records.parquet").to_pylist()
@@ -68,7 +73,8 @@ def web_occurrences(folder):
         for source, text in texts:
             for piece in java_split(unescape_html4(text), PUNCT):
                 out.append(((r["warc_file"], r["record_no"]), host(r["target_uri"]),
-                            r["warc_date"].strftime("%Y-%m-01"), source, clean(piece)))
+                            r["warc_date"].strftime("%Y-%m-01"), source, clean(piece),
+                            depth(r["target_uri"])))
     return out
 
 
@@ -181,3 +187,9 @@ def test_phrase_rank(spark, folder):
     ranked = web.phrase_rank(spark, folder).collect()
     assert [(r.rank, r.cnt, r.text) for r in ranked] == \
         [(i + 1, r.cnt, r.text) for i, r in enumerate(counts)]
+
+
+def test_depth_counts(spark, folder, occurrences):
+    by_depth = collections.Counter((o[5], o[4]) for o in occurrences)
+    got = {(r.depth, r.text): r.cnt for r in web.phrase_counts_by_depth(spark, folder).collect()}
+    assert got == {k: v for k, v in by_depth.items() if v >= 3}
