@@ -48,23 +48,22 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     ranks = (nodes.join(has_out, "node", "left")
              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                      F.lit(1.0 / n).alias("rank"))).checkpoint()
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for i in range(1, max_iterations + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank").alias("d")) \
-            .withColumn("_one", F.lit(1))
         contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
+        base = (1 - damping) / n + damping * dangling / n
         new = (ranks.select("node", "has_out", F.col("rank").alias("old"))
                .join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-               .withColumn("_one", F.lit(1))
-               .join(F.broadcast(dangling), "_one", "left")
                .select("node", "has_out", "old",
-                       ((1 - damping) / n
-                        + damping * (F.coalesce("c", F.lit(0.0))
-                                     + F.coalesce("d", F.lit(0.0)) / n)).alias("rank")))
-        # Materialize every step (the next one reads the ranks three times);
-        # every few steps the copy is a checkpoint, which also cuts lineage.
+                       (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
+        # Materialize every step; every few steps the copy is a checkpoint,
+        # which also cuts lineage.  The step's one action returns the change
+        # and the rank held by dangling nodes, used by the next step.
         new = new.checkpoint() if i % CHECKPOINT_EVERY == 0 else new.cache()
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        change, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()
         ranks.unpersist()
         ranks = new.drop("old")
         if change is None or change < tolerance:
