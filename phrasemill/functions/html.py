@@ -130,6 +130,8 @@ class _PageScanner(HTMLParser):
         except Exception:  # keep what was gathered before the failure
             pass
         if self._title_parts is not None:  # a title left open runs to the end
+            if self.cdata_elem == "title" and self.rawdata:
+                self._title_parts.append(self.rawdata)
             self.handle_endtag("title")
         self._close_link()
 

@@ -26,6 +26,7 @@ EXTRACTION = [
     ("<a href=x rel=' nofollow'>Kept</a><a href=x rel=NOFOLLOW>Gone</a>",
      ["Kept", "Gone"], ["Kept"]),
     ("<title>  \n  </title><a>&nbsp;x&nbsp;</a>", ["x"], ["x"]),
+    ("<title>Open &amp; <a>no link", ["Open & <a>no link"], []),
 ]
 
 
