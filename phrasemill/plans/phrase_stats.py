@@ -39,19 +39,23 @@ def phrase_page_frequency(records: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).alias("pages"))
 
 
+def _with_host(records: DataFrame) -> DataFrame:
+    """Records with their host, computed once per record before the scan."""
+    return records.withColumn("host", host_of("target_uri"))
+
+
 def phrase_counts_by_host(records: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """Per-host phrase counts, kept when seen ``min_count`` times on a host."""
-    occ = web_phrase_occurrences(records, "target_uri")
-    per_host = count_phrases(occ.select(host_of("target_uri").alias("host"), "text")
-                             .where(F.col("host").isNotNull()), "host")
+    occ = web_phrase_occurrences(_with_host(records), "host")
+    per_host = count_phrases(occ.where(F.col("host").isNotNull()), "host")
     return frequent_phrases(per_host, min_count).select("host", "text", "cnt")
 
 
 def top_phrases_per_host(records: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent non-empty phrases of each host."""
-    occ = web_phrase_occurrences(records, "target_uri")
-    per_host = count_phrases(occ.select(host_of("target_uri").alias("host"), "text")
-                             .where(F.col("host").isNotNull() & (F.col("text") != "")), "host")
+    occ = web_phrase_occurrences(_with_host(records), "host")
+    per_host = count_phrases(occ.where(F.col("host").isNotNull() & (F.col("text") != "")),
+                             "host")
     return top_k_per_group(per_host, ["host"], [F.col("cnt").desc(), F.col("text")], k) \
         .select("host", "rank", "text", "cnt")
 
@@ -74,9 +78,8 @@ def phrase_counts_by_depth(records: DataFrame, min_count: int = MIN_COUNT) -> Da
     """Phrase counts by the path depth of the page's URL, kept when seen
     ``min_count`` times at that depth: navigation anchors on site roots
     (depth 0) set apart from anchors on deep pages."""
-    occ = web_phrase_occurrences(records, "target_uri")
-    by_depth = count_phrases(occ.select(url_path_depth(F.col("target_uri")).alias("depth"),
-                                        "text"), "depth")
+    with_depth = records.withColumn("depth", url_path_depth(F.col("target_uri")))
+    by_depth = count_phrases(web_phrase_occurrences(with_depth, "depth"), "depth")
     return frequent_phrases(by_depth, min_count).select("depth", "text", "cnt")
 
 
