@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from phrasemill.jobs.common import prepare
 from phrasemill.operators import pages as page_ops
@@ -12,7 +11,6 @@ from phrasemill.operators.links import (allow_list_coverage as coverage,
                                         allow_list_share_by_host as share_by_host,
                                         anchor_text_by_target as by_target,
                                         nofollow_share_by_host as nofollow_share)
-from phrasemill.operators.phrases import MIN_COUNT
 from phrasemill.plans import phrase_stats, web
 from phrasemill.sources import tables
 
@@ -141,11 +139,6 @@ def approx_heavy_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_hitters(web.count_all_phrases(_records(spark, folder)))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in
-           {"annotations", "DataFrame", "SparkSession", "F", "prepare", "page_ops", "sketches",
-            "coverage", "share_by_host", "by_target", "nofollow_share", "MIN_COUNT",
-            "phrase_stats", "web", "tables"}]
-
 
 def incremental_phrase_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Web phrase counts kept in a keyed table merged month by month."""
