@@ -2,9 +2,15 @@
 
 A window partitioned by user alone would put an automated user holding a
 tenth of the log into a single task.  These helpers split every timeline
-into chunks (for example hours), run the window inside each (user, chunk),
-and repair the chunk boundaries from a small per-chunk summary table, which
-has one row per (user, chunk) and is the only thing ordered per user.
+into chunks (for example hours) and run the window inside each (user, chunk):
+
+* ``with_recent_previous`` finds each row's predecessor when only
+  predecessors less than a bounded time back matter (a session gap): rows of
+  the last stretch of each chunk are copied into the next chunk as "ghost"
+  rows, so one window sees every predecessor that matters, without a join;
+* ``with_previous`` and ``with_running_count`` repair the chunk boundaries
+  from a small summary table with one row per (user, chunk), which is the
+  only thing ordered per user.
 """
 
 from __future__ import annotations
@@ -57,3 +63,32 @@ def with_running_count(df: DataFrame, key: list[str], chunk: str, order: list[st
     return (local.join(offsets, key + [chunk])
             .withColumn(name, F.col("_run") + F.col("_off"))
             .drop("_run", "_off"))
+
+
+def with_recent_previous(df: DataFrame, key: list[str], ts: str, within_seconds: int,
+                         order: list, carry: list[str], chunk_seconds: int = 3600,
+                         chunk: str = "_chunk") -> DataFrame:
+    """Add ``prev_<c>`` for each ``carry`` column: its value on the row that
+    precedes this one for the same key in ``order`` (which must start with
+    ``ts``), whenever that row is at most ``within_seconds`` earlier.  A row
+    whose predecessor is further back may get null instead.  Adds ``chunk``,
+    the time chunk of the row, by which the result is partitioned.
+    """
+    if within_seconds > chunk_seconds:
+        raise ValueError("within_seconds must not exceed chunk_seconds")
+    micros = F.unix_micros(F.col(ts))
+    size = chunk_seconds * 1_000_000
+    own = F.floor(micros / F.lit(size))
+    # Rows in the last ``within_seconds`` of a chunk also open the next one,
+    # as ghost copies generated from the same scan.
+    late = micros >= (own + 1) * F.lit(size) - F.lit(within_seconds * 1_000_000)
+    copies = F.when(late, F.array(F.struct(own.alias("c"), F.lit(False).alias("g")),
+                                  F.struct((own + 1).alias("c"), F.lit(True).alias("g")))) \
+        .otherwise(F.array(F.struct(own.alias("c"), F.lit(False).alias("g"))))
+    both = (df.withColumn("_copy", F.explode(copies))
+            .withColumn(chunk, F.col("_copy.c")).withColumn("_ghost", F.col("_copy.g"))
+            .drop("_copy"))
+    inner = Window.partitionBy(*key, chunk).orderBy(*order)
+    for c in carry:
+        both = both.withColumn(f"prev_{c}", F.lag(c).over(inner))
+    return both.where(~F.col("_ghost")).drop("_ghost")

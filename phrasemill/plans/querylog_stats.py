@@ -18,7 +18,7 @@ from phrasemill.functions.querylog import (STRICT_TIME, has_three_fields, is_cli
 from phrasemill.functions.text import normalize_phrase, split_terms
 from phrasemill.functions.urls import site_of
 from phrasemill.operators.ranking import top_k_per_group
-from phrasemill.operators.timeline import with_previous, with_running_count
+from phrasemill.operators.timeline import with_recent_previous, with_running_count
 from phrasemill.plans.querylog import (COUNTED_QUERIES_SQL, counted_queries, heldout_query_counts_full,
                                        train_query_counts)
 
@@ -52,14 +52,18 @@ def well_formed(log: DataFrame) -> DataFrame:
 
 
 def _sessionized(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Well-formed lines with ``session_no`` (1-based per user)."""
-    rows = well_formed(log).withColumn("_hour", F.date_trunc("hour", "ts"))
-    prev = with_previous(rows, ["user_id"], "_hour", ["ts"], ["ts"])
-    starts = prev.withColumn(
-        "_start", F.col("prev_ts").isNull()
-        | (F.col("ts").cast("long") - F.col("prev_ts").cast("long") > gap_seconds))
-    return with_running_count(starts, ["user_id"], "_hour", ["ts"], "_start", "session_no") \
-        .drop("prev_ts", "_start")
+    """Well-formed lines with ``session_no`` (1-based per user).
+
+    A line starts a session when the user's previous line is more than the
+    gap earlier; only predecessors within the gap matter, so they are found
+    inside (user, hour) chunks (see ``operators.timeline``).
+    """
+    prev = with_recent_previous(well_formed(log), ["user_id"], "ts", gap_seconds,
+                                ["ts"], ["ts"])
+    gap = F.unix_micros("ts") - F.unix_micros("prev_ts")
+    starts = prev.withColumn("_start", F.col("prev_ts").isNull() | (gap > gap_seconds * 1_000_000))
+    return with_running_count(starts, ["user_id"], "_chunk", ["ts"], "_start", "session_no") \
+        .drop("prev_ts", "_start", "_chunk")
 
 
 def query_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -83,10 +87,11 @@ def query_reformulations(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     breaks the chain, since it matches no text on either side.
     """
     searches = (_sessionized(log, gap_seconds)
-                .select("user_id", "session_no", "ts", "query", "_hour").distinct()
+                .select("user_id", "session_no", "ts", "query").distinct()
                 .withColumn("_no_text", F.col("query").isNull()))
-    prev = with_previous(searches, ["user_id"], "_hour", ["ts", "_no_text", "query"],
-                         ["query", "session_no"])
+    # Consecutive searches of one session are at most the gap apart.
+    prev = with_recent_previous(searches, ["user_id"], "ts", gap_seconds,
+                                ["ts", "_no_text", "query"], ["query", "session_no"])
     moves = prev.where((F.col("prev_session_no") == F.col("session_no"))
                        & (F.col("prev_query") != F.col("query")))
     return moves.groupBy(F.col("prev_query").alias("from_query"),

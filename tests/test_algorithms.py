@@ -127,3 +127,23 @@ def test_near_duplicates(spark):
     assert set(got) == {("a", "b"), ("a", "c"), ("b", "c")}
     assert got[("a", "b")] == 1.0
     assert abs(got[("a", "c")] - len(sa & sc) / len(sa | sc)) < 1e-9
+
+
+def test_recent_previous_across_chunks(spark):
+    import datetime
+    from phrasemill.operators.timeline import with_recent_previous
+    rng = random.Random(4)
+    base = datetime.datetime(2006, 3, 1)
+    rows = [(u, base + datetime.timedelta(seconds=s)) for u in (1, 2)
+            for s in sorted(rng.sample(range(6 * 3600), 150))]
+    df = spark.createDataFrame(rows, "u int, ts timestamp")
+    got = {(r.u, r.ts): r.prev_ts for r in
+           with_recent_previous(df, ["u"], "ts", 1800, ["ts"], ["ts"]).collect()}
+    for u in (1, 2):
+        ts = [t for uu, t in rows if uu == u]
+        for i, t in enumerate(ts):
+            p = ts[i - 1] if i else None
+            if p is not None and (t - p).total_seconds() <= 1800:
+                assert got[(u, t)] == p
+            else:
+                assert got[(u, t)] in (None, p)
