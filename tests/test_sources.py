@@ -97,7 +97,8 @@ def test_query_log_round_trip(spark, scratch):
             ("3", "\"q", "2006-03-01 10:00:00", "1", ""),
             ("4", "", "2006-03-01 10:00:00", "", "http://e.example"),
             ("", None, None, None, None),
-            ("5", "short", None, None, None)]
+            ("5", "short", None, None, None),
+            ("6", None, "2006-03-01 10:00:00", None, "http://e.example")]
     log = spark.createDataFrame(rows, "anon_id string, query string, query_time string, "
                                       "item_rank string, click_url string")
     format_query_log(log).write.option("compression", "gzip").text(os.path.join(scratch, "gz"))
@@ -107,6 +108,7 @@ def test_query_log_round_trip(spark, scratch):
         fields = list(r)
         while len(fields) > 1 and fields[-1] in (None, ""):
             fields.pop()
+        fields = [f if f is not None else "" for f in fields]  # inner nulls are written empty
         return tuple(fields + [None] * (5 - len(fields)))
     assert sorted(map(tuple, back), key=repr) == sorted(map(vanish, rows), key=repr)
 
