@@ -62,10 +62,12 @@ def trusted_phrase_occurrences(records: DataFrame, id_lines: DataFrame,
         listed = rows.join(small_ids, "trec_id")
         return trusted_phrases(scan_records(listed, "copies", *keep, spread=False),
                                "copies", *keep)
-    # A crawl-sized list: scan every identified page where it lies, then join
-    # the phrase rows (not the payloads) with the list.
+    # A crawl-sized list: scan every identified page where it lies, count its
+    # phrases per page, and join those counts (not the payloads) with the list.
     phrases = trusted_phrases(scan_records(identified, "trec_id", *keep), "trec_id", *keep)
-    return phrases.join(ids, "trec_id").drop("trec_id")
+    per_page = count_phrases(phrases, "trec_id", *keep)
+    return (per_page.join(ids, "trec_id")
+            .select(*keep, "text", (F.col("cnt") * F.col("copies")).alias("copies")))
 
 
 def trusted_phrase_counts(records: DataFrame, id_lines: DataFrame,
