@@ -14,10 +14,12 @@ def main(argv: list[str] | None = None) -> None:
     p = jobs.add_parser("web", help="phrase counts of archive titles and links")
     p.add_argument("archives")
     p.add_argument("out")
+    p.add_argument("--min-count", type=int, default=3)
     p = jobs.add_parser("trusted", help="followed-link phrases of allow-listed pages")
     p.add_argument("archives")
     p.add_argument("allow_list")
     p.add_argument("out")
+    p.add_argument("--min-count", type=int, default=3)
     p = jobs.add_parser("queries", help="training or held-out query counts")
     p.add_argument("mode", choices=["train", "test"])
     p.add_argument("log")
@@ -29,9 +31,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(f"phrasemill-{args.job}")
     if args.job == "web":
-        files.web_phrase_job(spark, args.archives, args.out)
+        files.web_phrase_job(spark, args.archives, args.out, args.min_count)
     elif args.job == "trusted":
-        files.trusted_phrase_job(spark, args.archives, args.allow_list, args.out)
+        files.trusted_phrase_job(spark, args.archives, args.allow_list, args.out,
+                                 args.min_count)
     elif args.job == "queries":
         files.query_count_job(spark, args.mode, args.log, args.out, args.seed)
     else:
