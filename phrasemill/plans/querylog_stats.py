@@ -18,6 +18,7 @@ from phrasemill.functions.querylog import (STRICT_TIME, has_three_fields, is_cli
 from phrasemill.functions.text import normalize_phrase, split_terms
 from phrasemill.functions.urls import site_of
 from phrasemill.operators.ranking import top_k_per_group
+from phrasemill.operators.sketches import LG_K, approx_distinct
 from phrasemill.operators.timeline import with_recent_previous, with_running_count
 from phrasemill.plans.querylog import (COUNTED_QUERIES_SQL, counted_queries, heldout_query_counts_full,
                                        train_query_counts)
@@ -240,10 +241,10 @@ def cleaned_heldout_items(log: DataFrame) -> DataFrame:
         F.sum("cnt").alias("weight"))
 
 
-def approx_distinct_users_per_day(log: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct users per day (HyperLogLog++) and exact lines."""
+def approx_distinct_users_per_day(log: DataFrame, lg_k: int = LG_K) -> DataFrame:
+    """Estimated distinct users per day (HLL sketch) and exact lines."""
     return well_formed(log).groupBy(query_day("query_time").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users"),
+        approx_distinct("user_id", lg_k).alias("users"),
         F.count(F.lit(1)).cast("double").alias("lines"))
 
 

@@ -179,3 +179,20 @@ def test_host_link_counts(spark, folder, rows):
     got = {(r.source_host, r.target_host): (r.links, r.pages)
            for r in web.host_link_counts(spark, folder).collect()}
     assert got == {k: (v, len(pages[k])) for k, v in links.items()}
+
+
+def test_sketch_queries_within_two_percent(spark, folder):
+    from phrasemill.jobs import querylog
+    from phrasemill.plans.querylog_stats import query_day, well_formed
+    from phrasemill.sources.tables import query_log
+    from pyspark.sql import functions as F
+    exact = {r.day: r.n for r in well_formed(query_log(spark, folder))
+             .groupBy(query_day("query_time").alias("day"))
+             .agg(F.countDistinct("user_id").alias("n")).collect()}
+    est = {r.day: r.users for r in querylog.approx_distinct_users_per_day(spark, folder).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[d] - n) <= 0.02 * n for d, n in exact.items())
+    phrases = web.approx_distinct_phrases(spark, folder).first()
+    counts = web.count_phrases(spark, folder).collect()
+    assert abs(phrases.distinct_phrases - len(counts)) <= 0.02 * len(counts)
+    assert phrases.occurrences == sum(r.cnt for r in counts)
