@@ -165,3 +165,9 @@ def host_link_counts(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_counts_by_depth(spark: SparkSession, folder: str) -> DataFrame:
     """Phrase counts by URL path depth of the page, seen >= 3 times there."""
     return phrase_stats.phrase_counts_by_depth(_records(spark, folder))
+
+
+def anchor_phrase_host_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Link phrases seen >= 3 times, with how many hosts use them and the
+    host using each most."""
+    return phrase_stats.anchor_phrase_host_spread(_records(spark, folder))

@@ -83,6 +83,31 @@ def phrase_counts_by_depth(records: DataFrame, min_count: int = MIN_COUNT) -> Da
     return frequent_phrases(by_depth, min_count).select("depth", "text", "cnt")
 
 
+
+def anchor_phrase_host_spread(records: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """How widely each non-empty link phrase is used across linking hosts.
+
+    Anchor text written by many independent sites describes its targets
+    better than the same words repeated by one site's navigation, so for
+    each phrase seen ``min_count`` times in link texts this reports its
+    occurrences, the number of distinct hosts whose pages carry it, and the
+    host using it most (ties to the smaller host name) with that host's
+    occurrences.  Both steps aggregate partially before their shuffle, so a
+    phrase used everywhere costs no more than a rare one.
+    """
+    occ = web_phrase_occurrences(_with_host(records), "host")
+    links = occ.where((F.col("source") == "link") & F.col("host").isNotNull()
+                      & (F.col("text") != ""))
+    per_host = count_phrases(links, "host")
+    # The smallest (-count, host) is the largest count, then the smaller name.
+    top = F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("host").alias("host")))
+    spread = per_host.groupBy("text").agg(F.sum("cnt").cast("long").alias("occurrences"),
+                                          F.count(F.lit(1)).alias("hosts"),
+                                          top.alias("_top"))
+    return (spread.where(F.col("occurrences") >= min_count)
+            .select("text", "occurrences", "hosts", F.col("_top.host").alias("top_host"),
+                    (-F.col("_top.neg")).alias("top_host_occurrences")))
+
 # -- the intermediate steps of the phrase jobs, as tables -------------------
 
 def _title_and_link_texts(records: DataFrame) -> DataFrame:

@@ -193,3 +193,20 @@ def test_depth_counts(spark, folder, occurrences):
     by_depth = collections.Counter((o[5], o[4]) for o in occurrences)
     got = {(r.depth, r.text): r.cnt for r in web.phrase_counts_by_depth(spark, folder).collect()}
     assert got == {k: v for k, v in by_depth.items() if v >= 3}
+
+
+def test_anchor_phrase_host_spread(spark, folder, occurrences):
+    by_host = collections.Counter((o[4], o[1]) for o in occurrences
+                                  if o[3] == "link" and o[1] is not None and o[4] != "")
+    per_text = collections.defaultdict(list)
+    for (t, h), c in by_host.items():
+        per_text[t].append((-c, h))
+    want = {}
+    for t, lst in per_text.items():
+        total = -sum(c for c, _ in lst)
+        if total >= 3:
+            neg, top = min(lst)
+            want[t] = (total, len(lst), top, -neg)
+    got = {r.text: (r.occurrences, r.hosts, r.top_host, r.top_host_occurrences)
+           for r in web.anchor_phrase_host_spread(spark, folder).collect()}
+    assert got == want
