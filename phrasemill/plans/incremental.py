@@ -1,10 +1,15 @@
 """Keyed tables maintained by merging batches, safe to replay.
 
-A ``VersionedTable`` lives in one folder: every merge writes a complete new
-version ``v<n>`` and then appends one row (batch id, version) to the
-``_applied`` log.  The current table is the newest version named in the log,
-so a batch that fails half-way leaves the table as it was, and a batch whose
-id is already in the log is skipped: applying a batch twice changes nothing.
+A ``VersionedTable`` lives in one folder.  Each batch is written once, as a
+delta ``d<n>`` holding only its own rows combined by key, and then one row
+(batch id, n, base) is appended to the ``_applied`` log.  Every
+``compact_every`` batches the newest full version and the deltas after it
+are folded into a new full version ``v<n>``, so a batch costs its own size
+plus, amortized, a fraction of the table, and a read combines one full
+version with fewer than ``compact_every`` deltas.  The table is whatever the
+log names, so a batch that fails half-way leaves it as it was (its files are
+overwritten on retry), and a batch whose id is already in the log is
+skipped: applying a batch twice changes nothing.
 """
 
 from __future__ import annotations
@@ -22,15 +27,27 @@ from phrasemill.plans.web import web_phrase_occurrences
 from phrasemill.session import scratch_folder
 
 _LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()),
-                            T.StructField("version", T.LongType())])
+                            T.StructField("version", T.LongType()),
+                            T.StructField("base", T.LongType())])
+
+COMPACT_EVERY = 8
 
 
 class VersionedTable:
-    """A table in ``path`` updated by ``merge(current, batch) -> new``."""
+    """A keyed table in ``path`` updated by ``merge(current, rows) -> new``.
+
+    ``rows`` has the table's schema, and ``merge`` must be a union followed
+    by a keyed combine (a sum, a newest-wins maximum), so that merging in
+    any grouping of batches gives the same table.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 merge: Callable[[DataFrame, DataFrame], DataFrame]):
+                 merge: Callable[[DataFrame, DataFrame], DataFrame],
+                 compact_every: int = COMPACT_EVERY):
+        if compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
         self.spark, self.path, self.schema, self.merge = spark, path.rstrip("/"), schema, merge
+        self.compact_every = compact_every
 
     def _log(self) -> DataFrame:
         try:
@@ -38,27 +55,44 @@ class VersionedTable:
         except AnalysisException:
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+    def _state(self) -> tuple[int, int]:
+        """(newest delta number, newest full version number); 0 for none."""
+        row = self._log().agg(F.max("version"), F.max("base")).first()
+        return (row[0] or 0, row[1] or 0) if row else (0, 0)
+
     def applied(self) -> set[str]:
         """Ids of the batches already merged (one small row per batch)."""
         return {r.batch_id for r in self._log().select("batch_id").collect()}
 
     def version(self) -> int:
-        row = self._log().agg(F.max("version")).first()
-        return row[0] if row and row[0] is not None else 0
+        return self._state()[0]
+
+    def _read_at(self, version: int, base: int) -> DataFrame:
+        parts = ([f"{self.path}/v{base}"] if base else []) + \
+            [f"{self.path}/d{n}" for n in range(base + 1, version + 1)]
+        if not parts:
+            return self._empty()
+        rows = self.spark.read.schema(self.schema).parquet(*parts)
+        # A full version or a single delta is already combined by key.
+        return rows if len(parts) == 1 else self.merge(self._empty(), rows)
 
     def read(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v{v}")
+        return self._read_at(*self._state())
 
-    def apply(self, batch_id: str, batch: DataFrame) -> bool:
-        """Merge ``batch`` unless ``batch_id`` was applied; True if merged."""
+    def apply(self, batch_id: str, rows: DataFrame) -> bool:
+        """Merge ``rows`` unless ``batch_id`` was applied; True if merged."""
         if batch_id in self.applied():
             return False
-        v = self.version() + 1
-        self.merge(self.read(), batch).write.mode("overwrite").parquet(f"{self.path}/v{v}")
-        (self.spark.createDataFrame([(batch_id, v)], _LOG_SCHEMA)
+        version, base = self._state()
+        n = version + 1
+        self.merge(self._empty(), rows).write.mode("overwrite").parquet(f"{self.path}/d{n}")
+        if n % self.compact_every == 0:
+            self._read_at(n, base).write.mode("overwrite").parquet(f"{self.path}/v{n}")
+            base = n
+        (self.spark.createDataFrame([(batch_id, n, base)], _LOG_SCHEMA)
          .write.mode("append").parquet(f"{self.path}/_applied"))
         return True
 
@@ -112,10 +146,10 @@ CAPTURE_SCHEMA = T.StructType([
     T.StructField("warc_file", T.StringType()), T.StructField("record_no", T.LongType())])
 
 
-def upsert_latest(current: DataFrame, batch_records: DataFrame) -> DataFrame:
+def upsert_latest(current: DataFrame, captures: DataFrame) -> DataFrame:
     """A newer capture replaces the stored row; older or equal ones do not."""
-    incoming = response_captures(batch_records)
-    return latest_captures(current.select(*CAPTURE_COLUMNS).unionByName(incoming))
+    return latest_captures(current.select(*CAPTURE_COLUMNS)
+                           .unionByName(captures.select(*CAPTURE_COLUMNS)))
 
 
 def capture_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -127,5 +161,6 @@ def latest_captures_by_month(records: DataFrame, path: str | None = None) -> Dat
     spark = records.sparkSession
     table = capture_table(spark, path or scratch_folder(spark, "latest-captures"))
     for month in _months(records):
-        table.apply(f"month={month.isoformat()}", _month_batch(records, month))
+        table.apply(f"month={month.isoformat()}",
+                    response_captures(_month_batch(records, month)))
     return table.read()

@@ -70,3 +70,19 @@ def test_replayed_batch_is_skipped(spark, scratch):
     assert not table.apply("batch=0", batch)
     assert table.apply("batch=1", batch)
     assert sorted(map(tuple, table.read().collect())) == [("a", 4), ("b", 2)]
+
+
+def test_compaction_keeps_the_running_table(spark, scratch):
+    import os
+    table = VersionedTable(spark, scratch, COUNT_SCHEMA, add_counts, compact_every=2)
+    batches = [[("a", 1)], [("a", 2), ("b", 1)], [("c", 5)], [("b", 1), ("a", 1)], [("a", 3)]]
+    want = {}
+    for i, rows in enumerate(batches):
+        assert table.apply(f"batch={i}", spark.createDataFrame(rows, "text string, cnt long"))
+        for text, cnt in rows:
+            want[text] = want.get(text, 0) + cnt
+        assert dict(map(tuple, table.read().collect())) == want
+    assert not table.apply("batch=3", spark.createDataFrame([("z", 9)], "text string, cnt long"))
+    assert dict(map(tuple, table.read().collect())) == want
+    assert os.path.isdir(f"{scratch}/v2") and os.path.isdir(f"{scratch}/v4")
+    assert not os.path.exists(f"{scratch}/v5")
