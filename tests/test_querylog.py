@@ -105,3 +105,26 @@ def test_sampling_is_repeatable_and_keeps_frequent(spark):
 
 def test_schema_is_all_strings():
     assert all(f.dataType.simpleString() == "string" for f in QUERY_LOG_SCHEMA.fields)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_heldout_sample_of_the_log_keeps_its_promises(spark, folder):
+    import os
+
+    from conftest import data_dir
+    from phrasemill.jobs import querylog as jobs
+
+    path = data_dir(folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"{folder} is not present")
+    full = {r.text: r.cnt for r in jobs.heldout_query_counts_full(spark, path).collect()}
+    kept = {r.text: r.cnt for r in jobs.heldout_query_counts(spark, path).collect()}
+    # Kept rows are rows of the unsampled table, counts unchanged.
+    assert all(full.get(t) == c for t, c in kept.items())
+    # Queries issued at least 25 times are always kept.
+    assert all(t in kept for t, c in full.items() if c >= 25)
+    rare = [(t, c / 25) for t, c in full.items() if c < 25]
+    expected = sum(p for _, p in rare)
+    spread = sum(p * (1 - p) for _, p in rare) ** 0.5
+    n_kept = sum(1 for t, _ in rare if t in kept)
+    assert abs(n_kept - expected) <= 4 * spread + 1e-9
