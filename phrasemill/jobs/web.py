@@ -139,7 +139,6 @@ def approx_heavy_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_hitters(web.count_all_phrases(_records(spark, folder)))
 
 
-
 def incremental_phrase_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Web phrase counts kept in a keyed table merged month by month."""
     from phrasemill.plans.incremental import incremental_phrase_counts as run
