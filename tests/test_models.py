@@ -1,8 +1,10 @@
 """Learned models: the non-spam scorer ranks listed pages higher, and the
 query language model gives a finite perplexity."""
 
+import hashlib
 import math
 
+from phrasemill.functions.html import decode_body
 from phrasemill.jobs import cross
 
 
@@ -17,6 +19,12 @@ def test_spam_page_classifier(spark, sf001):
     import pyarrow.parquet as pq
     scores = {r.trec_id: r.score for r in cross.spam_page_classifier(spark, sf001).collect()}
     listed = {r["trec_id"] for r in pq.read_table(f"{sf001}/nonspam_ids.parquet").to_pylist()}
+    labelled = {r["trec_id"] for r in pq.read_table(f"{sf001}/archive_records.parquet").to_pylist()
+                if r["warc_type"] == "response" and r["trec_id"] is not None
+                and decode_body(r["payload"])[0] != ""}
+    # Only held-out pages are scored, each once; training pages never are.
+    test_ids = {t for t in labelled if hashlib.sha256(t.encode()).hexdigest()[0] in "0123"}
+    assert set(scores) == test_ids
     assert scores and all(0.0 <= s <= 1.0 for s in scores.values())
     assert _auc([(s, int(t in listed)) for t, s in scores.items()]) >= 0.55
 
