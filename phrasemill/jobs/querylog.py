@@ -105,5 +105,11 @@ def completion_mrr(spark: SparkSession, folder: str) -> DataFrame:
     return stats.completion_mrr(_log(spark, folder))
 
 
+def completion_mrr_by_prefix_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Completion MRR for prefix lengths 1 to 5: how much typing the
+    training-query lists need before they find held-out queries."""
+    return stats.completion_mrr_by_prefix_length(_log(spark, folder))
+
+
 def approx_distinct_users_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return stats.approx_distinct_users_per_day(_log(spark, folder))

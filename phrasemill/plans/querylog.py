@@ -47,11 +47,20 @@ def counted_queries(log: DataFrame, mode: str, cutoff: str = CUTOFF) -> DataFram
     return rows
 
 
+def query_count_rows(log: DataFrame, mode: str, cutoff: str = CUTOFF) -> DataFrame:
+    """``(cnt, text)`` of the queries one mode counts, in no order.
+
+    Jobs that join or aggregate the counts further take these rows, so no
+    global sort (a range shuffle and a sort) runs for an order they drop.
+    """
+    return (counted_queries(log, mode, cutoff).groupBy("query")
+            .agg(F.count(F.lit(1)).alias("cnt"))
+            .select("cnt", F.col("query").alias("text")))
+
+
 def query_counts(log: DataFrame, mode: str, cutoff: str = CUTOFF) -> DataFrame:
     """``(cnt, text)`` of the queries one mode counts, largest count first."""
-    counts = (counted_queries(log, mode, cutoff).groupBy("query")
-              .agg(F.count(F.lit(1)).alias("cnt")))
-    return as_count_table(counts, "query")
+    return as_count_table(query_count_rows(log, mode, cutoff))
 
 
 def train_query_counts(log: DataFrame, cutoff: str = CUTOFF) -> DataFrame:

@@ -20,8 +20,7 @@ from phrasemill.functions.urls import site_of
 from phrasemill.operators.ranking import top_k_per_group
 from phrasemill.operators.sketches import LG_K, approx_distinct
 from phrasemill.operators.timeline import with_recent_previous, with_running_count
-from phrasemill.plans.querylog import (COUNTED_QUERIES_SQL, counted_queries, heldout_query_counts_full,
-                                       train_query_counts)
+from phrasemill.plans.querylog import COUNTED_QUERIES_SQL, counted_queries, query_count_rows
 
 SESSION_GAP_SECONDS = 30 * 60
 LOG_FIELDS = ["anon_id", "query", "query_time", "item_rank", "click_url"]
@@ -196,14 +195,14 @@ def query_bigram_counts(log: DataFrame, min_count: int = 2) -> DataFrame:
 
 def novel_heldout_queries(log: DataFrame) -> DataFrame:
     """Held-out queries never issued in training (exact text)."""
-    held = heldout_query_counts_full(log)
-    train = train_query_counts(log).select("text")
+    held = query_count_rows(log, "test")
+    train = query_count_rows(log, "train").select("text")
     return held.join(train, "text", "left_anti").select("text", "cnt")
 
 
 def query_prefix_completions(log: DataFrame, k: int = 10, max_prefix: int = 4) -> DataFrame:
     """Top-``k`` training queries for every prefix of 1..``max_prefix`` code points."""
-    return prefix_completions(train_query_counts(log), k, list(range(1, max_prefix + 1)))
+    return prefix_completions(query_count_rows(log, "train"), k, list(range(1, max_prefix + 1)))
 
 
 def prefix_completions(candidates: DataFrame, k: int, lengths: list[int]) -> DataFrame:
@@ -229,14 +228,38 @@ def mean_reciprocal_rank(items: DataFrame, lists: DataFrame, prefix_len: int = 3
 
 def completion_mrr(log: DataFrame, k: int = 10) -> DataFrame:
     """Prefix completions from training queries scored on held-out queries."""
-    lists = prefix_completions(train_query_counts(log), k, [3])
-    items = heldout_query_counts_full(log).select("text", F.col("cnt").alias("weight"))
+    lists = prefix_completions(query_count_rows(log, "train"), k, [3])
+    items = query_count_rows(log, "test").select("text", F.col("cnt").alias("weight"))
     return mean_reciprocal_rank(items, lists)
 
 
+def completion_mrr_by_prefix_length(log: DataFrame, k: int = 10,
+                                    max_prefix: int = 5) -> DataFrame:
+    """Training-query completions scored on held-out queries for every
+    prefix length from 1 to ``max_prefix`` code points, in one pass.
+
+    A list is keyed by its prefix text alone (the candidates starting with
+    it), so one set of top-``k`` lists serves every length.  Each held-out
+    query of at least ``n`` code points is a test item at length ``n``.
+    """
+    lengths = list(range(1, max_prefix + 1))
+    lists = prefix_completions(query_count_rows(log, "train"), k, lengths)
+    items = (query_count_rows(log, "test")
+             .select("text", F.col("cnt").alias("weight"),
+                     F.explode(F.array(*[F.lit(n) for n in lengths])).alias("prefix_len"))
+             .where(F.length("text") >= F.col("prefix_len"))
+             .withColumn("prefix", F.expr("substring(text, 1, prefix_len)")))
+    hits = items.join(lists.select("prefix", "text", "rank"), ["prefix", "text"], "left")
+    rr = F.coalesce(1.0 / F.col("rank"), F.lit(0.0))
+    return hits.groupBy(F.col("prefix_len").cast("int").alias("prefix_len")).agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.avg(rr).alias("mrr"),
+        (F.sum(rr * F.col("weight")) / F.sum("weight")).alias("weighted_mrr"))
+
+
 def cleaned_heldout_items(log: DataFrame) -> DataFrame:
     """Held-out queries cleaned like phrases, weighted by their counts."""
-    held = heldout_query_counts_full(log)
+    held = query_count_rows(log, "test")
     return held.groupBy(normalize_phrase("text").alias("text")).agg(
         F.sum("cnt").alias("weight"))
 
@@ -360,6 +383,25 @@ COMPLETION_MRR_SQL = f"""WITH {COUNTED_QUERIES_SQL},
                sum(coalesce(1.0 / rank, 0.0) * cnt) / sum(cnt) AS weighted_mrr
         FROM items"""
 
+# The same scores for every prefix length from 1 to 5 code points.
+COMPLETION_MRR_BY_PREFIX_LENGTH_SQL = f"""WITH {COUNTED_QUERIES_SQL},
+        prefixes AS (SELECT DISTINCT substr(text, 1, n) AS prefix, text, cnt
+                     FROM train, range(1, 6) AS r(n)),
+        lists AS (
+          SELECT * FROM (
+            SELECT prefix, text,
+                   row_number() OVER (PARTITION BY prefix ORDER BY cnt DESC, text) AS rank
+            FROM prefixes)
+          WHERE rank <= 10),
+        items AS (SELECT r.n AS prefix_len, t.text, t.cnt, l.rank
+                  FROM test t CROSS JOIN range(1, 6) AS r(n)
+                  LEFT JOIN lists l ON l.prefix = substr(t.text, 1, r.n) AND l.text = t.text
+                  WHERE length(t.text) >= r.n)
+        SELECT CAST(prefix_len AS INTEGER) AS prefix_len, count(*) AS queries,
+               avg(coalesce(1.0 / rank, 0.0)) AS mrr,
+               sum(coalesce(1.0 / rank, 0.0) * cnt) / sum(cnt) AS weighted_mrr
+        FROM items GROUP BY prefix_len"""
+
 QUERY_SESSIONS_SQL = f"""WITH {WELL_FORMED_LINES_SQL},
         gaps AS (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev FROM well_formed),
         starts AS (SELECT *, CASE WHEN prev IS NULL OR epoch(ts) - epoch(prev) > 1800
