@@ -233,23 +233,23 @@ def completion_mrr(log: DataFrame, k: int = 10) -> DataFrame:
     return mean_reciprocal_rank(items, lists)
 
 
-def completion_mrr_by_prefix_length(log: DataFrame, k: int = 10,
-                                    max_prefix: int = 5) -> DataFrame:
-    """Training-query completions scored on held-out queries for every
-    prefix length from 1 to ``max_prefix`` code points, in one pass.
+def mrr_by_prefix_length(items: DataFrame, candidates: DataFrame, k: int = 10,
+                         max_prefix: int = 5) -> DataFrame:
+    """MRR of test items (text, weight) against top-``k`` completion lists of
+    candidates (text, cnt), for every prefix length from 1 to ``max_prefix``
+    code points, in one pass.
 
     A list is keyed by its prefix text alone (the candidates starting with
-    it), so one set of top-``k`` lists serves every length.  Each held-out
-    query of at least ``n`` code points is a test item at length ``n``.
+    it), so one set of lists serves every length.  An item of at least ``n``
+    code points is a test item at length ``n``.
     """
     lengths = list(range(1, max_prefix + 1))
-    lists = prefix_completions(query_count_rows(log, "train"), k, lengths)
-    items = (query_count_rows(log, "test")
-             .select("text", F.col("cnt").alias("weight"),
-                     F.explode(F.array(*[F.lit(n) for n in lengths])).alias("prefix_len"))
+    lists = prefix_completions(candidates, k, lengths)
+    tests = (items.select("text", "weight",
+                          F.explode(F.array(*[F.lit(n) for n in lengths])).alias("prefix_len"))
              .where(F.length("text") >= F.col("prefix_len"))
              .withColumn("prefix", F.expr("substring(text, 1, prefix_len)")))
-    hits = items.join(lists.select("prefix", "text", "rank"), ["prefix", "text"], "left")
+    hits = tests.join(lists.select("prefix", "text", "rank"), ["prefix", "text"], "left")
     rr = F.coalesce(1.0 / F.col("rank"), F.lit(0.0))
     return hits.groupBy(F.col("prefix_len").cast("int").alias("prefix_len")).agg(
         F.count(F.lit(1)).alias("queries"),
@@ -257,6 +257,14 @@ def completion_mrr_by_prefix_length(log: DataFrame, k: int = 10,
         (F.sum(rr * F.col("weight")) / F.sum("weight")).alias("weighted_mrr"))
 
 
+def completion_mrr_by_prefix_length(log: DataFrame, k: int = 10,
+                                    max_prefix: int = 5) -> DataFrame:
+    """Training-query completions scored on held-out queries for every
+    prefix length from 1 to ``max_prefix`` code points."""
+    items = query_count_rows(log, "test").select("text", F.col("cnt").alias("weight"))
+    return mrr_by_prefix_length(items, query_count_rows(log, "train"), k, max_prefix)
+
+
 def cleaned_heldout_items(log: DataFrame) -> DataFrame:
     """Held-out queries cleaned like phrases, weighted by their counts."""
     held = query_count_rows(log, "test")
