@@ -51,19 +51,22 @@ def well_formed(log: DataFrame) -> DataFrame:
             .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()))
 
 
-def _sessionized(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def _sessionized(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                 keep_chunk: bool = False) -> DataFrame:
     """Well-formed lines with ``session_no`` (1-based per user).
 
     A line starts a session when the user's previous line is more than the
     gap earlier; only predecessors within the gap matter, so they are found
-    inside (user, hour) chunks (see ``operators.timeline``).
+    inside (user, hour) chunks (see ``operators.timeline``).  The rows come
+    out partitioned by (user, chunk); ``keep_chunk`` keeps the ``_chunk``
+    column so later steps can group on it without another shuffle.
     """
     prev = with_recent_previous(well_formed(log), ["user_id"], "ts", gap_seconds,
                                 ["ts"], ["ts"])
     gap = F.unix_micros("ts") - F.unix_micros("prev_ts")
     starts = prev.withColumn("_start", F.col("prev_ts").isNull() | (gap > gap_seconds * 1_000_000))
-    return with_running_count(starts, ["user_id"], "_chunk", ["ts"], "_start", "session_no") \
-        .drop("prev_ts", "_start", "_chunk")
+    numbered = with_running_count(starts, ["user_id"], "_chunk", ["ts"], "_start", "session_no")
+    return numbered.drop("prev_ts", "_start", *([] if keep_chunk else ["_chunk"]))
 
 
 def query_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -86,8 +89,11 @@ def query_reformulations(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     time, then text, a line without query text sorting last; such a line
     breaks the chain, since it matches no text on either side.
     """
-    searches = (_sessionized(log, gap_seconds)
-                .select("user_id", "session_no", "ts", "query").distinct()
+    # The chunk follows from the time, so keeping it in the distinct keys
+    # changes nothing but lets the rows stay where the sessionizer put them.
+    searches = (_sessionized(log, gap_seconds, keep_chunk=True)
+                .select("user_id", "_chunk", "session_no", "ts", "query").distinct()
+                .drop("_chunk")
                 .withColumn("_no_text", F.col("query").isNull()))
     # Consecutive searches of one session are at most the gap apart.
     prev = with_recent_previous(searches, ["user_id"], "ts", gap_seconds,
