@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasemill.llm import packing
+from phrasemill.llm import language, packing
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -25,3 +25,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document packed into 2,048-token sequences: one row per piece."""
     pieces = packing.pack_documents(table(spark, folder, "documents"), tokenizer_definition())
     return packing.piece_digests(pieces)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = table(spark, folder, "documents")
+    held_out = language.remainder("doc_id", 5) == 0
+    filters = language.learn_languages(docs.where(~held_out))
+    found = language.identify_languages(docs.select("doc_id", "text"), filters)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "known")
