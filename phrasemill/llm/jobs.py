@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasemill.llm import language, packing
+from phrasemill.llm import language, packing, toxicity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -34,3 +34,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     filters = language.learn_languages(docs.where(~held_out))
     found = language.identify_languages(docs.select("doc_id", "text"), filters)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "known")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from three quarters of the labels."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = language.remainder("doc_id", 4) == 2
+    model = toxicity.learn_toxicity(docs, labels.where(~held_out))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -144,8 +145,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     @F.pandas_udf("lang_pred string, score double, known double")
-    def judged(texts):
-        import pandas as pd
+    def judged(texts: pd.Series) -> pd.DataFrame:
         model, parts = shared.value, []
         for batch in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])],
                             most=SLICE_BYTES):
