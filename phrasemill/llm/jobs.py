@@ -6,8 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasemill.llm import language, packing, toxicity
+from phrasemill.llm import conversations, language, packing, sharding, toxicity, urls
 
+SHARDS = [f"shard-{n:03d}" for n in range(256)]
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
+             "com/fr/": "allow", "com/de/": "block"}
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -43,3 +46,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, labels.where(~held_out))
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The longest logged form of every conversation, as training text."""
+    return conversations.format_conversations(table(spark, folder, "conversations"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """An allow or block verdict for every page's URL."""
+    return urls.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The training shard of every document."""
+    return sharding.place_on_shards(table(spark, folder, "documents").select("doc_id", "source"), SHARDS)
