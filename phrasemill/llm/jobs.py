@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasemill.llm import conversations, language, packing, sharding, toxicity, urls
+from phrasemill.llm import conversations, language, near_duplicates, packing, sharding, toxicity, urls
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
@@ -61,3 +61,8 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The training shard of every document."""
     return sharding.place_on_shards(table(spark, folder, "documents").select("doc_id", "source"), SHARDS)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, and which one of it stays."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"))
