@@ -26,7 +26,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     Duplicate edges and self-links are removed and edges must join nodes.
     Rank of dangling nodes is spread evenly over all nodes, so ranks sum to
     one.  Iterates until a step changes the ranks by less than
-    ``tolerance`` (L1).
+    ``tolerance`` (L1), and raises an error if ``max_iterations`` steps
+    don't get there.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -34,7 +35,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    edges = (edges.where(F.col("src") != F.col("dst")).distinct()
+    edges = edges.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    edges = (edges
              .join(nodes.withColumnRenamed("node", "src"), "src", "left_semi")
              .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi"))
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
@@ -48,6 +50,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     ranks = (nodes.join(has_out, "node", "left")
              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                      F.lit(1.0 / n).alias("rank"))).checkpoint()
+    held = ranks
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for i in range(1, max_iterations + 1):
         contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
@@ -64,36 +67,53 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         change, dangling = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()
-        ranks.unpersist()
-        ranks = new.drop("old")
+        held.unpersist()
+        held, ranks = new, new.drop("old")
         if change is None or change < tolerance:
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {change:.3g} after {max_iterations} steps")
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Connected components of undirected ``edges(a, b)``: (node, component).
+
+    ``component`` is the smallest node it holds.  Every round links each
+    node's larger neighbours to its smallest neighbour, then each node's
+    smaller neighbours to the smallest of them.  Long chains shrink by a
+    constant factor per round, and rounds go on until the edges stay the
+    same.  Edges with a null end are left out; an edge from a node to itself
+    gives a component of one.
+    """
+    checkpoint_root(edges.sparkSession)
+    start = edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
+    nodes = start.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = start.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links, before = links.distinct().checkpoint(), None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
             break
-    return ranks.select("node", "rank")
+        before = state
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = links.where("a <> b").distinct()
+        least = links.groupBy("a").agg(F.min("b").alias("m"))
+        links = links.join(least, "a").select(F.explode(F.array(
+            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+        links = links.select("e.a", "e.b").where("a <> b").distinct().checkpoint()
+    return nodes.join(links.withColumnRenamed("a", "node"), "node", "left") \
+        .select("node", F.coalesce("b", "node").alias("component"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of an undirected bipartite graph ``edges(left, right)``.
 
     Returns ``(left, component)`` where ``component`` is the smallest
-    ``left`` value in the component.  Labels spread by alternating min-label
-    passes left -> right -> left until no label changes.
+    ``left`` value in the component.  Each right node only has to tie its
+    left nodes to the smallest of them.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.select("left", "right").distinct().checkpoint()
-    labels = edges.select("left").distinct().withColumn("label", F.col("left")).checkpoint()
-    for i in range(1, max_iterations + 1):
-        right_label = (edges.join(labels, "left").groupBy("right")
-                       .agg(F.min("label").alias("label")))
-        left_label = (edges.join(right_label, "right").groupBy("left")
-                      .agg(F.min("label").alias("new")))
-        new = (labels.join(left_label, "left")
-               .select("left", F.least("label", "new").alias("label"),
-                       (F.col("new") < F.col("label")).alias("changed")))
-        new = new.checkpoint() if i % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.where(F.col("changed")).limit(1).count()
-        labels.unpersist()
-        labels = new.drop("changed")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    edges = edges.select("left", "right").distinct()
+    first = edges.groupBy("right").agg(F.min("left").alias("b"))
+    return components(edges.join(first, "right").select(F.col("left").alias("a"), "b")) \
+        .withColumnRenamed("node", "left")
