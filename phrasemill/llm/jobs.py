@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from phrasemill.llm import conversations, language, near_duplicates, packing, sharding, toxicity, urls
+from phrasemill.llm import conversations, language, near_duplicates, packing, repeats, sharding, toxicity, urls
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
@@ -66,3 +67,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, and which one of it stays."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its repeated passages, as a digest."""
+    return repeats.remove_repeats(table(spark, folder, "documents")) \
+        .withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
