@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.llm import conversations, language, near_duplicates, packing, repeats, sharding, toxicity, urls
+from phrasemill.llm import (conversations, decontamination, language, near_duplicates, packing,
+                            quality, repeats, sharding, toxicity, urls)
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
@@ -73,3 +74,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its repeated passages, as a digest."""
     return repeats.remove_repeats(table(spark, folder, "documents")) \
         .withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and a verdict for every document."""
+    return quality.judge_quality(table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds."""
+    return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
