@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 RADIUS = 20                # a pair at 0.75 differs in about 11 of 64 bits, and in over 20 once in 600 times
-BROADCAST_ITEMS = 20_000   # a larger benchmark is joined by shuffling
+BROADCAST_SHINGLES = 50_000  # with more of them, a benchmark is joined by shuffling
 
 # The k-th bit is set when most shingles have it set.
 _SIMHASH = """aggregate(sequence(0, 63), 0L, (bits, k) -> bits | shiftleft(if(2 * aggregate(
@@ -29,7 +29,7 @@ _NUMBERED = """transform(shingles, (s, i) -> if(i = 0, s, s + 7919L * size(filte
 
 def word_shingles(text: Column) -> Column:
     """Hashes of all runs of five words, in order; none for shorter texts."""
-    words = F.split(F.lower(F.trim(F.regexp_replace(text, r"[\x09-\x0D]", " "))), " +")
+    words = F.array_remove(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), "")
 
     def rolled(words: Column) -> Column:
         at = F.sequence(F.lit(1), F.size(words) - (SHINGLE_WORDS - 1))
@@ -43,7 +43,9 @@ def numbered(rows: DataFrame) -> DataFrame:
     """Add the SimHash of ``shingles`` after telling repeats apart."""
     with_repeats = F.when(F.size(F.array_distinct("shingles")) < F.size("shingles"), F.expr(_NUMBERED)) \
         .otherwise(F.col("shingles"))
-    return rows.withColumn("shingles", with_repeats).withColumn("print", F.expr(_SIMHASH))
+    # Never null, else Spark would test that on every row that is still to be thinned out.
+    return rows.withColumn("shingles", with_repeats) \
+        .withColumn("print", F.coalesce(F.expr(_SIMHASH), F.lit(0).cast("long")))
 
 
 def blocks(fingerprint: str, radius: int) -> Column:
@@ -69,14 +71,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     """
     items = benchmark.where("item_id IS NOT NULL").select("item_id", word_shingles(F.col("text")).alias("shingles")) \
         .where(F.size("shingles") > 0).withColumn("n", F.size("shingles")).distinct()
-    small = benchmark.limit(BROADCAST_ITEMS + 1).count() <= BROADCAST_ITEMS
-    hint = F.broadcast if small else (lambda rows: rows)
-
     places = items.select("n", F.posexplode("shingles").alias("item_at", "shingle"), "shingles") \
         .select("n", "item_at", "shingle", F.when(F.col("item_at") > 0, F.get("shingles", F.col("item_at") - 1))
                 .alias("before")).distinct()
     texts = docs.select("doc_id", word_shingles(F.col("text")).alias("all"))
-    found = texts.select("doc_id", "all", F.posexplode("all").alias("at", "shingle")).join(hint(places), "shingle")
+    wanted = [str(r[0]) for r in places.select("shingle").distinct().limit(BROADCAST_SHINGLES + 1).collect()]
+    small = 0 < len(wanted) <= BROADCAST_SHINGLES
+    hint = F.broadcast if small else (lambda rows: rows)
+    if small:  # look the shingles up inside the row, and take the few found apart
+        found = F.expr(f"filter(transform(all, (s, i) -> if(s IN ({'L, '.join(wanted)}L), i, -1)), i -> i >= 0)")
+        # A plain explode would have Spark filter by the array's size first, and shingle every text twice.
+        hits = texts.select("doc_id", "all", found.alias("found")) \
+            .select("doc_id", "all", F.explode_outer("found").alias("at")) \
+            .withColumn("shingle", F.get("all", F.col("at")))
+    else:
+        hits = texts.select("doc_id", "all", F.posexplode("all").alias("at", "shingle"))
+    found = hits.join(hint(places), "shingle")
     # Of shingles that follow each other in both texts, the first places the window.
     first = F.col("before").isNull() | (F.col("at") == 0) | (F.get("all", F.col("at") - 1) != F.col("before"))
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.size("all") - F.col("n")))

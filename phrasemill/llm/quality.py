@@ -15,7 +15,7 @@ from phrasemill.session import checkpoint_root
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-MIN_CLASSED_CHARS = 100    # shorter texts are not judged by their characters
+MIN_CLASSED_CHARS = 300    # shorter texts are not judged by their characters
 MIN_COMPARED_WORDS = 100   # or by their common words
 MAX_CLASS_DISTANCE = 0.28
 MAX_WORD_DISTANCE = 0.24

@@ -187,10 +187,10 @@ def reaches(shared: np.ndarray, lefts: np.ndarray, sizes: np.ndarray, length: in
 TEXT_KEY = ["k1", "k2"]
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, k1, k2): every text, '' for null, with a 128-bit key."""
+def keyed(docs: DataFrame, carried: list[str]) -> DataFrame:
+    """The carried columns and every text, '' for null, with a 128-bit key (k1, k2)."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select("doc_id", text.alias("text"), F.xxhash64(F.lit(1), text).alias("k1"),
+    return docs.select(F.struct(*carried).alias("carried"), text.alias("text"), F.xxhash64(F.lit(1), text).alias("k1"),
                        F.xxhash64(F.lit(2), text).alias("k2"))
 
 
@@ -325,23 +325,23 @@ def united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Cut every repeated passage out of the texts of ``docs`` (doc_id, text).
 
     Texts are UTF-8 bytes.  A byte goes when a string of ``length`` bytes that
     covers it starts anywhere else too, in the same text or another;
     passages never run over the end of a text, and all are judged on the
     input.  So of texts with equal bytes nothing stays if they are long
-    enough.  Returns one row per input row: doc_id, n_bytes, n_removed,
-    n_spans (runs of removed bytes) and kept (binary, what is left).
+    enough.  Returns one row per input row: the ``carried`` columns, n_bytes,
+    n_removed, n_spans (runs of removed bytes) and kept (binary, what is left).
 
     A null text is empty.  Rows with equal or null ids are separate texts.
     Other columns are ignored.
     """
-    texts = keyed(docs)
+    texts = keyed(docs, list(carried))
     copied = texts.groupBy(*TEXT_KEY).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     marks = repeated_spans(texts, length).join(copied, TEXT_KEY, "full")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    kind = texts.schema["carried"].dataType.simpleString()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -357,8 +357,9 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
                 rows.append((len(text), len(text) - len(kept), len(gone), kept))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                [batch.column("carried"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
+                ["carried", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(marks, TEXT_KEY, "left").select("doc_id", "text", "spans", "copies").mapInArrow(
-        cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return texts.join(marks, TEXT_KEY, "left").select("carried", "text", "spans", "copies").mapInArrow(
+        cut, f"carried {kind}, n_bytes long, n_removed long, n_spans long, kept binary") \
+        .select("carried.*", "n_bytes", "n_removed", "n_spans", "kept")
