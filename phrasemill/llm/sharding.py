@@ -14,7 +14,8 @@ import zlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLOTS_PER_SHARD = 100
+SLOTS = 65_537             # a prime
+SLOTS_PER_SHARD = 100      # at least; with more shards the table doubles
 
 
 def prime_from(n: int) -> int:
@@ -24,14 +25,17 @@ def prime_from(n: int) -> int:
     return n
 
 
-def lookup_table(shards: list[str], slots_per_shard: int = SLOTS_PER_SHARD) -> list[int]:
+def lookup_table(shards: list[str], slots: int = SLOTS) -> list[int]:
     """The number of the shard that owns each slot.
 
-    Its size depends on the number of shards alone, never on the data.
+    ``slots`` is prime.  The size never depends on the data, and stays the same
+    when a shard comes or goes unless there are very many.
     """
     if not shards or len(set(shards)) < len(shards):
         raise ValueError("shard names must be given and differ")
-    size = prime_from(slots_per_shard * len(shards) + 1)
+    size = slots
+    while size < SLOTS_PER_SHARD * len(shards):
+        size = prime_from(2 * size)
     names = [name.encode() for name in shards]
     at = [zlib.crc32(name) % size for name in names]
     step = [zlib.crc32(name, 1) % (size - 1) + 1 for name in names]
@@ -48,14 +52,14 @@ def lookup_table(shards: list[str], slots_per_shard: int = SLOTS_PER_SHARD) -> l
 
 
 def place_on_shards(docs: DataFrame, shards: list[str], key: str = "doc_id",
-                    slots_per_shard: int = SLOTS_PER_SHARD) -> DataFrame:
+                    slots: int = SLOTS) -> DataFrame:
     """Add ``slot`` and ``shard`` (its name) to every row of ``docs``.
 
     Rows with equal keys share a shard.  Rows without a key are spread by a
     hash of all their other columns.  Columns of ``docs`` named slot or shard
     are replaced.
     """
-    owners = lookup_table(shards, slots_per_shard)
+    owners = lookup_table(shards, slots)
     table = docs.sparkSession.createDataFrame(
         [(slot, shards[owner]) for slot, owner in enumerate(owners)], "slot int, shard string")
     rest = [F.col(f"`{c}`") for c, kind in docs.dtypes if c != key and "map<" not in kind]
