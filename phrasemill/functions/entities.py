@@ -37,7 +37,7 @@ def _replace(match: re.Match) -> str:
     if name is not None:
         code = name2codepoint.get(name)
         return match.group(0) if code is None else chr(code)
-    digits = hex_digits if hex_flag else dec_digits
+    digits = (hex_digits if hex_flag else dec_digits).lstrip("0") or "0"
     if len(digits) > 8:
         return match.group(0)
     return _code_point_text(int(digits, 16 if hex_flag else 10), match.group(0))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.html import decode_payload, page_from_html, page_from_payload
 from phrasemill.functions.text import ascii_lower
-from phrasemill.plans.sizing import spread_over_slots
 
 POSITION = ["warc_file", "record_no"]
 NOFOLLOW = "nofollow"
@@ -45,22 +44,15 @@ def identified_pages(records: DataFrame) -> DataFrame:
             .select(*POSITION, "trec_id").dropDuplicates(POSITION))
 
 
-def scan_records(records: DataFrame, *keep: str, spread: bool = True) -> DataFrame:
+def scan_records(records: DataFrame, *keep: str) -> DataFrame:
     """Scan every record's payload into ``page`` (title and links), keeping
-    the named columns; repeated rows are scanned as they come.  With
-    ``spread``, a small input is first spread over all task slots."""
-    columns = list(dict.fromkeys([*keep, "payload"]))
-    rows = records.select(*columns)
-    if spread:
-        rows = spread_over_slots(rows)
-    return rows.select(*keep, page_from_payload("payload").alias("page"))
+    the named columns; repeated rows are scanned as they come, where they are."""
+    return records.select(*keep, page_from_payload("payload").alias("page"))
 
 
 def scan_html(pages: DataFrame, html: str = "html", *keep: str) -> DataFrame:
     """Scan an already decoded HTML column into ``page``."""
-    columns = list(dict.fromkeys([*keep, html]))
-    spread = spread_over_slots(pages.select(*columns))
-    return spread.select(*keep, page_from_html(html).alias("page"))
+    return pages.select(*keep, page_from_html(html).alias("page"))
 
 
 def page_titles(records: DataFrame) -> DataFrame:

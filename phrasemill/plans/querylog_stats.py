@@ -31,13 +31,13 @@ def query_log_audit(log: DataFrame) -> DataFrame:
     others_null = (F.col("query").isNull() & F.col("query_time").isNull()
                    & F.col("item_rank").isNull() & F.col("click_url").isNull())
     real_time = parse_time("query_time").isNotNull()
+    exact_time = F.col("query_time").rlike(STRICT_TIME) & (F.substring("query_time", 11, 1) == " ")
     one_click_field = is_empty_or_null("item_rank") != is_empty_or_null("click_url")
     reason = (F.when((F.col("anon_id") == "") & others_null, "empty")
               .when(F.col("anon_id") == "AnonID", "header")
               .when(~has_three_fields("query_time"), "short")
               .when(~is_valid_id("anon_id"), "bad_id")
-              .when(~F.coalesce(F.col("query_time").rlike(STRICT_TIME) & real_time,
-                                F.lit(False)), "bad_time")
+              .when(~F.coalesce(exact_time & real_time, F.lit(False)), "bad_time")
               .when(one_click_field, "half_click"))
     return log.select(*LOG_FIELDS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
@@ -461,7 +461,7 @@ QUERY_LOG_AUDIT_SQL = r"""
             WHEN NOT (regexp_full_match(anon_id, '[+-]?[0-9]+')
                       AND TRY_CAST(anon_id AS INTEGER) IS NOT NULL) THEN 'bad_id'
             WHEN NOT (regexp_full_match(query_time,
-                        '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+                        '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
                       AND try_strptime(replace(query_time, 'T', ' '), '%Y-%m-%d %H:%M:%S')
                           IS NOT NULL) THEN 'bad_time'
             WHEN (coalesce(item_rank, '') = '') <> (coalesce(click_url, '') = '') THEN 'half_click'

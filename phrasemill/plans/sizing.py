@@ -21,21 +21,3 @@ def row_count_at_most(df: DataFrame, limit: int) -> int | None:
 def bounded_for_broadcast(df: DataFrame, limit: int) -> DataFrame | None:
     """``broadcast(df)`` when ``df`` has at most ``limit`` rows, else None."""
     return F.broadcast(df) if row_count_at_most(df, limit) is not None else None
-
-
-def spread_over_slots(df: DataFrame, per_slot: int = 2) -> DataFrame:
-    """Spread a small input over the cluster's task slots before CPU-heavy
-    per-row work.
-
-    A table stored in a few large row groups is read by a few tasks only; if
-    ``df`` has fewer partitions than ``per_slot`` times the default
-    parallelism it is repartitioned round-robin.  Inputs large enough to
-    fill the cluster already have more partitions and pass unchanged, so no
-    shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism * per_slot
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:  # a plan that cannot report its partitioning yet
-        return df
-    return df.repartition(slots) if current < slots else df

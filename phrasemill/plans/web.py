@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from phrasemill.operators.pages import POSITION, id_multiplicity, scan_html, scan_records
 from phrasemill.operators.phrases import (MIN_COUNT, as_count_table, count_phrases,
                                           frequent_phrases, trusted_phrases, web_phrases)
-from phrasemill.plans.sizing import bounded_for_broadcast, spread_over_slots
+from phrasemill.plans.sizing import bounded_for_broadcast
 
 # Allow-lists up to this many distinct IDs are broadcast to the archive scan,
 # so that only listed pages are scanned; longer lists are joined after the
@@ -58,9 +58,9 @@ def trusted_phrase_occurrences(records: DataFrame, id_lines: DataFrame,
     small_ids = bounded_for_broadcast(ids, broadcast_rows)
     if small_ids is not None:
         # Join first: only listed pages are scanned, and no payload moves.
-        rows = spread_over_slots(identified.select("trec_id", "payload", *keep))
+        rows = identified.select("trec_id", "payload", *keep)
         listed = rows.join(small_ids, "trec_id")
-        return trusted_phrases(scan_records(listed, "copies", *keep, spread=False),
+        return trusted_phrases(scan_records(listed, "copies", *keep),
                                "copies", *keep)
     # A crawl-sized list: scan every identified page where it lies, count its
     # phrases per page, and join those counts (not the payloads) with the list.

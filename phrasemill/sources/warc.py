@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import zlib
 from datetime import datetime, timezone
 from urllib.parse import urlsplit
 
@@ -78,10 +79,18 @@ def _parse_date(value: str | None):
         return None
 
 
+_DAMAGED = (OSError, EOFError, zlib.error)
+
+
 def _read_exactly(stream, n: int) -> bytes:
+    """``n`` bytes, or those before the file ends or its compression breaks."""
     parts, left = [], n
+    read = getattr(stream, "read1", stream.read)
     while left > 0:
-        chunk = stream.read(min(left, _CHUNK))
+        try:
+            chunk = read(min(left, _CHUNK))
+        except _DAMAGED:
+            break
         if not chunk:
             break
         parts.append(chunk)
@@ -107,7 +116,10 @@ def iter_records(stream, name: str):
             return
         headers = {}
         while True:
-            h = stream.readline()
+            try:
+                h = stream.readline()
+            except _DAMAGED:
+                h = b""
             if not h:
                 row["error"] = "file ends inside the record header"
                 break
@@ -153,7 +165,7 @@ def _batches(paths, root_path: str):
                         if size >= BATCH_BYTES:
                             yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
                             rows, size = [], 0
-            except (OSError, EOFError, gzip.BadGzipFile) as exc:  # damaged compression
+            except _DAMAGED as exc:  # damaged compression
                 rows.append({"warc_file": rel.lstrip("/"), "record_no": None, "record_id": None,
                              "warc_type": None, "warc_date": None, "target_uri": None,
                              "trec_id": None, "content_type": None, "content_length": None,

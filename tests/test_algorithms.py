@@ -58,6 +58,12 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
+def test_a_long_chain_is_one_component(spark):
+    chain = [(f"q{n:03d}", f"s{n + k}") for n in range(400) for k in (0, 1)]
+    got = connected_components(spark.createDataFrame(chain, "left string, right string"))
+    assert {r.component for r in got.collect()} == {"q000"} and got.count() == 400
+
+
 def test_top_k_per_group_with_hot_group(spark):
     rows = [("hot", f"t{i:04d}", i % 13) for i in range(3000)] + \
         [("cold", f"c{i}", i) for i in range(4)]

@@ -136,3 +136,23 @@ def test_count_export_order_across_parts(spark, scratch):
     back = read_counts(spark, out).orderBy("line_no").collect()
     assert [(r.line_no, r.cnt, r.text) for r in back] == \
         [(i + 1, c, t) for i, (c, t) in enumerate(want)]
+
+
+def test_damaged_gzip_keeps_what_lies_before_the_damage(spark, scratch):
+    """The archive is made up and damaged on purpose for the test."""
+    import gzip
+    import random
+    body = random.Random(1).randbytes(100_000).hex().encode()
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 200000\r\n\r\n" + body + b"\r\n\r\n"
+    whole = gzip.compress(record + record)
+    cut, corrupt = whole[:170_000], whole[:170_000] + bytes(500) + whole[170_500:]
+    for name, data in (("cut.warc.gz", cut), ("corrupt.warc.gz", corrupt)):
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(data)
+    from phrasemill.sources.warc import read_warc
+    rows = {(r.warc_file, r.record_no): r for r in read_warc(spark, scratch).collect()}
+    for name in ("cut.warc.gz", "corrupt.warc.gz"):
+        assert bytes(rows[name, 0].payload) == body and rows[name, 0].error is None
+        assert any(r.error for (file, _), r in rows.items() if file == name)
+    partial = bytes(rows["cut.warc.gz", 1].payload)
+    assert len(partial) > 50_000 and body.startswith(partial) and rows["cut.warc.gz", 1].error

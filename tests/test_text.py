@@ -64,3 +64,8 @@ def test_terms(spark):
     rows = df.select(count_terms("q").alias("n"), split_terms("q").alias("t")).collect()
     assert [r.n for r in rows] == [3, 0, 0, 1]
     assert rows[0].t == ["a", "b", "c"]
+
+
+def test_numeric_references_with_leading_zeros():
+    from phrasemill.functions.entities import unescape_html4
+    assert unescape_html4("&#0000000065;&#x0000000042;&#99999999999;") == "AB&#99999999999;"
