@@ -18,13 +18,17 @@ link texts:
 * comments, ``<script>``, ``<style>`` and ``<title>`` content and attribute
   values (image alt text) are not link text; ``<br>`` and block-level
   elements separate words;
-* ``href`` is '' when absent, ``rel`` is null when absent.
+* markup inside ``<textarea>``, ``<iframe>`` and other raw-text elements is
+  text, and ``<script/>`` opens a script like ``<script>``;
+* ``href`` is '' when absent, ``rel`` is null when absent; in both, a reference
+  without ';' before '=', a letter or a digit stays as written.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape as html5_unescape
+from html.entities import html5 as html5_names
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -45,6 +49,14 @@ h4 h5 h6 head header hgroup hr html legend li main menu nav noscript ol
 optgroup option p pre section summary table tbody td tfoot th thead tr ul
 """.split())
 
+# Elements whose content is text up to their end tag, besides script, style and title.
+RAW_TEXT_TAGS = frozenset("iframe noembed noframes textarea xmp".split())
+
+_ATTRIBUTE = re.compile(r"""([^ \t\n\r\f/>][^ \t\n\r\f/>=]*)"""
+                        r"""(?:[ \t\n\r\f]*=[ \t\n\r\f]*("[^"]*"|'[^']*'|[^ \t\n\r\f>]*))?""")
+_ATTRIBUTE_REFERENCE = re.compile(
+    "&(?:#(?:[xX][0-9a-fA-F]+|[0-9]+);?|[A-Za-z][A-Za-z0-9]*(?:;|(?![A-Za-z0-9=])))")
+
 ANCHOR_TYPE = T.StructType([T.StructField("text", T.StringType()),
                             T.StructField("href", T.StringType()),
                             T.StructField("rel", T.StringType())])
@@ -62,6 +74,21 @@ def collapse_whitespace(text: str) -> str:
     return _WHITESPACE_RUN.sub(" ", text).strip(_WHITESPACE)
 
 
+def _attribute_reference(match: re.Match) -> str:
+    reference = match.group()
+    return html5_unescape(reference) if reference[1] == "#" else html5_names.get(reference[1:], reference)
+
+
+def tag_attributes(tag: str) -> dict[str, str]:
+    """Names and decoded values of a start tag's attributes; of equal names the first counts."""
+    values = {}
+    for name, value in _ATTRIBUTE.findall(tag, re.match("<[^ \t\n\r\f/>]*", tag).end()):
+        if value[:1] in ("'", '"') and value[-1:] == value[:1]:
+            value = value[1:-1]
+        values.setdefault(name.lower(), _ATTRIBUTE_REFERENCE.sub(_attribute_reference, value))
+    return values
+
+
 class _PageScanner(HTMLParser):
     """Collects the first title and every link of one document."""
 
@@ -79,11 +106,9 @@ class _PageScanner(HTMLParser):
             self.anchors.append((collapse_whitespace("".join(parts)), href, rel))
             self._link = None
 
-    def _open_link(self, attrs):
+    def _open_link(self):
         self._close_link()
-        values = {}
-        for name, value in attrs:
-            values.setdefault(name, "" if value is None else value)
+        values = tag_attributes(self.get_starttag_text())
         self._link = [[], values.get("href", ""), values.get("rel")]
 
     def _separate(self):
@@ -96,15 +121,17 @@ class _PageScanner(HTMLParser):
             self._title_parts = []
             self.set_cdata_mode("title")
         elif tag == "a":
-            self._open_link(attrs)
+            self._open_link()
+        elif tag in RAW_TEXT_TAGS:
+            self.set_cdata_mode(tag)
         elif tag == "br" or tag in BLOCK_TAGS:
             self._separate()
 
     def handle_startendtag(self, tag, attrs):
         # A self-closing flag on a non-void element is ignored by HTML5.
         self.handle_starttag(tag, attrs)
-        if tag not in ("a", "title"):
-            self.handle_endtag(tag)
+        if tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag):
         if tag == "title":
@@ -121,8 +148,8 @@ class _PageScanner(HTMLParser):
         if elem == "title":
             if self._title_parts is not None:
                 self._title_parts.append(data)
-        elif elem is None and self._link is not None:
-            self._link[0].append(data)
+        elif self._link is not None and (elem is None or elem in RAW_TEXT_TAGS):
+            self._link[0].append(html5_unescape(data) if elem == "textarea" else data)
 
     def finish(self):
         try:
@@ -133,6 +160,8 @@ class _PageScanner(HTMLParser):
             if self.cdata_elem == "title" and self.rawdata:
                 self._title_parts.append(self.rawdata)
             self.handle_endtag("title")
+        elif self.cdata_elem in RAW_TEXT_TAGS:
+            self.handle_data(self.rawdata)
         self._close_link()
 
 

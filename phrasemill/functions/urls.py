@@ -3,12 +3,12 @@
 Host extraction is a pair of regexes evaluated in the JVM.  Resolving a link
 against its page's URL follows RFC 3986 reference resolution, which has no
 built-in Spark expression, so it is an Arrow UDF over batches of
-(base, href) pairs using the standard library's ``urllib.parse``.
+(base, href) pairs.
 """
 
 from __future__ import annotations
 
-from urllib.parse import urljoin, urlsplit, urlunsplit
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -38,6 +38,22 @@ def site_of(url="click_url") -> Column:
 
 
 _ASCII_WS = " \t\n\r\f"
+_LINE_BREAKS = str.maketrans("", "", "\t\n\r")
+# Scheme, authority, path and query; the fragment is left out.
+_URL_PARTS = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?")
+
+
+def without_dot_segments(path: str) -> str:
+    """An absolute path with its '.' and '..' segments applied."""
+    kept = []
+    for segment in path.split("/"):
+        if segment == ".." and len(kept) > 1:
+            kept.pop()
+        elif segment not in (".", ".."):
+            kept.append(segment)
+    if path.endswith(("/.", "/..")):
+        kept.append("")
+    return "/".join(kept)
 
 
 def resolve_url(base: str | None, href: str | None) -> str | None:
@@ -45,26 +61,22 @@ def resolve_url(base: str | None, href: str | None) -> str | None:
     lower-case scheme and host; None unless the result is http(s)."""
     if base is None or href is None:
         return None
-    try:
-        joined = urljoin(base, href.strip(_ASCII_WS))
-        parts = urlsplit(joined)
-        scheme = parts.scheme.lower()
-        if scheme not in ("http", "https"):
-            return None
-        netloc = parts.netloc
-        userinfo, at, hostport = netloc.rpartition("@")
-        if hostport.startswith("["):
-            host, _, port = hostport.partition("]")
-            host = host + "]"
-        else:
-            host, colon, port = hostport.partition(":")
-            port = colon + port
-        netloc = f"{userinfo}{at}{host.translate(_UPPER_TO_LOWER)}{port}"
-        if not netloc:
-            return None
-        return urlunsplit((scheme, netloc, parts.path, parts.query, ""))
-    except ValueError:
+    scheme, authority, path, query = _URL_PARTS.match(href.strip(_ASCII_WS).translate(_LINE_BREAKS)).groups()
+    if scheme is None:
+        scheme, base_authority, base_path, base_query = _URL_PARTS.match(base.strip(_ASCII_WS)).groups()
+        if authority is None:
+            authority = base_authority
+            if not path:
+                path, query = base_path, base_query if query is None else query
+            elif not path.startswith("/"):
+                path = (base_path.rpartition("/")[0] if base_path else "") + "/" + path
+    if (scheme or "").lower() not in ("http", "https") or not authority:
+        return None
+    userinfo, at, host = authority.rpartition("@")
+    if not host or ("[" in host) != ("]" in host):
         return None
+    return "".join((scheme.lower(), "://", userinfo, at, host.translate(_UPPER_TO_LOWER),
+                    without_dot_segments(path), "" if query is None else f"?{query}"))
 
 
 _UPPER_TO_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -27,6 +27,10 @@ EXTRACTION = [
      ["Kept", "Gone"], ["Kept"]),
     ("<title>  \n  </title><a>&nbsp;x&nbsp;</a>", ["x"], ["x"]),
     ("<title>Open &amp; <a>no link", ["Open & <a>no link"], []),
+    ("<textarea><title>No</title><a>no</a></textarea><a>yes</a>", ["yes"], ["yes"]),
+    ("<a>One <textarea>R&amp;D <b></textarea></a><iframe><a>no</a></iframe>", ["One R&D <b>"], ["One R&D <b>"]),
+    ("<a>in <xmp>&amp; <i>", ["in &amp; <i>"], ["in &amp; <i>"]),
+    ("<script src=x /><a>no</a></script><a>yes</a>", ["yes"], ["yes"]),
 ]
 
 
@@ -53,6 +57,18 @@ def test_link_attributes():
     assert [(a["href"], a["rel"]) for a in page["anchors"]] == [("", None), ("", ""), ("a", "r")]
 
 
+@pytest.mark.parametrize("value,expected", [
+    ("?a=1&copy=2", "?a=1&copy=2"),
+    ("?a=1&copy2", "?a=1&copy2"),
+    ("?a=1&copy;=2&amp;b", "?a=1©=2&b"),
+    ("?a&amp", "?a&"),
+    ("&#65;&#x42&unknown;", "AB&unknown;"),
+])
+def test_references_in_attributes(value, expected):
+    for quote in ("'", '"', ""):
+        assert scan_page(f"<a id=1 HREF = {quote}{value}{quote}>x</a>")["anchors"][0]["href"] == expected
+
+
 def test_body_offset_and_decoding():
     assert body_offset(b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n<p>") == 25
     assert body_offset(b"HTTP/1.1 200\n\nbody\r\n\r\n") == 14
@@ -87,6 +103,25 @@ def test_resolve_url(base, href, expected):
     assert resolve_url(base, href) == expected
 
 
+@pytest.mark.parametrize("href,expected", [
+    ("g", "b/c/g"), ("./g", "b/c/g"), ("g/", "b/c/g/"), ("/g", "g"), ("?y", "b/c/d;p?y"), ("g?y", "b/c/g?y"),
+    ("#s", "b/c/d;p?q"), ("g#s", "b/c/g"), (";x", "b/c/;x"), ("", "b/c/d;p?q"), (".", "b/c/"), ("./", "b/c/"),
+    ("..", "b/"), ("../g", "b/g"), ("../..", ""), ("../../g", "g"), ("../../../g", "g"), ("/./g", "g"),
+    ("/../g", "g"), ("g.", "b/c/g."), ("..g", "b/c/..g"), ("./../g", "b/g"), ("./g/.", "b/c/g/"),
+    ("g/../h", "b/c/h"), ("g;x=1/../y", "b/c/y"), ("g?y/../x", "b/c/g?y/../x"), ("g//h", "b/c/g//h"), ("?", "b/c/d;p?"),
+])
+def test_reference_resolution(href, expected):
+    """The examples of RFC 3986, section 5.4, without fragments."""
+    assert resolve_url("http://a/b/c/d;p?q", href) == "http://a/" + expected
+
+
+def test_links_with_a_scheme_or_host():
+    assert resolve_url("http://a/b", "//g") == "http://g"
+    assert resolve_url("http://a", "g") == "http://a/g"
+    assert resolve_url("http://a/b", "http://g/x/../y") == "http://g/y"
+    assert resolve_url("http://a/b", "http:g") is None
+
+
 def test_normalize_url(spark):
     from phrasemill.functions.urls import normalize_url
     rows = [("HTTP://WWW.Example.TEST/Path?Q=1#F",), ("https://h.example",), ("no scheme",)]
