@@ -100,7 +100,8 @@ def bigram_perplexity(train: DataFrame, test: DataFrame, lam: float = 0.7) -> Da
     test queries: one row per model order.
 
     P1(w) is the add-one unigram model over the training vocabulary plus an
-    unknown word; P2(w | v) = lam * c(v, w) / c(v) + (1 - lam) * P1(w).
+    unknown word; P2(w | v) = lam * c(v, w) / c(v) + (1 - lam) * P1(w),
+    or P1(w) alone after a v that training never saw.
     Sentence boundaries are tokens, so the end of a query is predicted too.
     Train and test are ``(text, cnt)`` count tables.
     """
@@ -110,15 +111,15 @@ def bigram_perplexity(train: DataFrame, test: DataFrame, lam: float = 0.7) -> Da
     pair = train_bi.groupBy("v", "w").agg(F.sum("weight").alias("cvw"))
     totals = uni.agg(F.sum("c").alias("n_tokens"), F.count(F.lit(1)).alias("vocab")) \
         .withColumn("_one", F.lit(1))
-    test_bi = _bigrams(_tokens(test))
+    test_bi = _bigrams(_tokens(test)).groupBy("v", "w").agg(F.sum("weight").alias("weight"))
     known = uni.select(F.col("tok").alias("w"), F.col("c").alias("cw"))
     scored = (test_bi.join(known, "w", "left")
               .join(history, "v", "left")
               .join(pair, ["v", "w"], "left")
               .withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one"))
     p_uni = (F.coalesce("cw", F.lit(0)) + 1) / (F.col("n_tokens") + F.col("vocab") + 1)
-    p_bi = F.when(F.col("cv") > 0, F.coalesce("cvw", F.lit(0)) / F.col("cv")).otherwise(0.0)
-    p = F.lit(lam) * p_bi + F.lit(1 - lam) * p_uni
+    p_bi = F.coalesce("cvw", F.lit(0)) / F.col("cv")
+    p = F.when(F.col("cv") > 0, F.lit(lam) * p_bi + F.lit(1 - lam) * p_uni).otherwise(p_uni)
     weight = F.sum("weight")
     stats = scored.agg(
         F.first("n_tokens").cast("long").alias("train_tokens"),
