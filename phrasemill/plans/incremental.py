@@ -104,7 +104,10 @@ def _months(records: DataFrame) -> list:
 
 
 def _month_batch(records: DataFrame, month) -> DataFrame:
-    return records.where(F.trunc("warc_date", "month") == F.lit(month))
+    """The records of one month, as a range that the scan can skip row groups by."""
+    start = F.lit(month)
+    return records.where((F.col("warc_date") >= start.cast("timestamp"))
+                         & (F.col("warc_date") < F.add_months(start, 1).cast("timestamp")))
 
 
 # -- running phrase counts --------------------------------------------------
