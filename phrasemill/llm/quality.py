@@ -2,8 +2,10 @@
 
 Junk such as symbol soup, shouting or word lists has other characters and
 other frequent words than prose.  Each text's histogram of character classes
-and of common words is compared with that of all texts in its language by the
-Jensen-Shannon distance.  Everything is built-in column expressions.
+and of common words is compared with the usual one of its language by the
+Jensen-Shannon distance.  What is usual is the median over all different
+texts, each by its shares, so neither copies nor long texts nor one large
+source can move it far.  Everything is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ MIN_CLASSED_CHARS = 300    # shorter texts are not judged by their characters
 MIN_COMPARED_WORDS = 100   # or by their common words
 MAX_CLASS_DISTANCE = 0.28
 MAX_WORD_DISTANCE = 0.24
+SHARE_DIGITS = 5           # shares are rounded for the median, so that it keeps few different values
 
 # Very common words by language.
 COMMON_WORDS = {
@@ -38,17 +41,17 @@ _REPEATED = """aggregate(transform(array(sort_array(transform(windows, (h, i) ->
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """(doc_id, lang, n_words, word_chars, n_symbols, n_dup_lines,
+    """(doc_id, lang, text_key, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, classes, common) of whole texts.
 
     ``classes`` counts characters by class, ``common`` each common word of the
-    row's language and, last, all other words.
+    row's language and, last, all other words.  ``text_key`` is equal for equal texts.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.array_remove(F.split("text", _SPACE), "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     rows = docs.select("doc_id", "lang", text.alias("text")).select(
-        "doc_id", "lang", words.alias("words"), F.regexp_count("text", F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
+        "doc_id", "lang", F.xxhash64("text").alias("text_key"), words.alias("words"), F.regexp_count("text", F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
         F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"),
         *(F.regexp_count("text", F.lit(c)).alias(f"c{k}") for k, c in enumerate(_CLASSES)))
     rows = rows.select(
@@ -67,7 +70,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     other = [F.col(f"c{k}") for k in range(len(_CLASSES))] + [F.col("n_symbols")]
     plain = F.greatest(F.col("word_chars") - sum(other[1:], other[0]), F.lit(0))
     return rows.select(
-        "doc_id", "lang", "n_words", "word_chars", "n_symbols",
+        "doc_id", "lang", "text_key", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         repeated.alias("n_repeat_words"), F.array(plain, *other).cast("array<double>").alias("classes"),
         hits.alias("hits")) \
@@ -92,6 +95,19 @@ def distance(counts: Column, reference: Column) -> Column:
     return F.when(filled, F.sqrt(F.greatest(total(sums), F.lit(0.0)))).otherwise(F.lit(0.0))
 
 
+def usual_shares(counts: DataFrame) -> DataFrame:
+    """(lang, all_classes, all_common): the median share of each class and common
+    word over the distinct texts of a language, filled up with 0 to nine."""
+    texts = counts.select("lang", "text_key", "classes", "common").distinct()
+
+    def medians(column: str) -> Column:
+        total = F.aggregate(column, F.lit(0.0), lambda a, b: a + b)
+        shares = (F.when(total > 0, F.round(F.get(column, F.lit(k)) / total, SHARE_DIGITS)) for k in range(9))
+        return F.array(*(F.coalesce(F.median(share), F.lit(0.0)) for share in shares))
+
+    return texts.groupBy("lang").agg(medians("classes").alias("all_classes"), medians("common").alias("all_common"))
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Judge the texts of ``docs`` (doc_id, text, lang).
 
@@ -99,8 +115,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     n_repeat_words), base_failed, kept, class_distance and word_distance, one
     row per input row.  A text fails with fewer than 20 words or when over
     30 % of its words lie in repeated windows of eight words, and is not kept
-    when it is long enough to compare and diverges too far from its
-    language.
+    when it is long enough to compare and diverges too far from what is usual
+    in its language.
 
     A null text is empty and fails.  Texts without a language are compared
     with each other, by characters only, as are languages without a list of
@@ -109,12 +125,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     counts = text_counts(docs).withColumn("lang", F.coalesce("lang", F.lit(""))).checkpoint()
 
-    def summed(column: str) -> Column:
-        return F.array(*(F.coalesce(F.sum(F.get(column, F.lit(k))), F.lit(0.0)) for k in range(9)))
-
-    references = counts.groupBy("lang").agg(summed("classes").alias("all_classes"), summed("common").alias("all_common"))
-    # One row per language: Spark broadcasts it as long as it is small.
-    both = counts.join(references, "lang").select(
+    # One row per language: broadcast, so that a language's texts needn't meet in one task.
+    both = counts.join(F.broadcast(usual_shares(counts)), "lang").select(
         "*", distance(F.col("classes"), F.slice("all_classes", F.lit(1), F.size("classes"))).alias("class_distance"),
         distance(F.col("common"), F.slice("all_common", F.lit(1), F.size("common"))).alias("word_distance"))
     failed = (F.col("n_words") < MIN_WORDS) | \

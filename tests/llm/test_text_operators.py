@@ -195,6 +195,20 @@ def test_quality_counts_match_plain_python(docs, nothing):
     assert quality.judge_quality(nothing).count() == 0
 
 
+def test_junk_in_a_third_of_the_rows_does_not_become_the_norm(spark):
+    """The prose and the junk are made up for the test."""
+    rng = random.Random(6)
+    words = ["the", "and", "of", "to", "a", "in", "is", "that"] * 8 + \
+        ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(100)]
+    prose = [" ".join(rng.choice(words) for _ in range(150)) for _ in range(40)]
+    copied = " ".join(f"{rng.randrange(10**6)}$#" for _ in range(2000))
+    source = [" ".join(f"{rng.randrange(10**6)}$#" for _ in range(600)) for _ in range(20)]
+    for junk in ([copied] * 20, source):
+        rows = [(n, text, "en") for n, text in enumerate(prose + junk)]
+        judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+        assert {r.doc_id for r in judged.where("kept").collect()} == set(range(len(prose)))
+
+
 def test_benchmark_items_are_found_and_others_left_alone(spark, docs, nothing):
     """The benchmark items are made up for the test."""
     rng = random.Random(8)
