@@ -240,6 +240,17 @@ def test_conversations_keep_the_longest_snapshots(spark):
     assert conversations.format_conversations(turns.limit(0)).count() == 0
 
 
+def test_turns_without_a_conversation_stay_apart(spark):
+    """The chat turns are made up for the test."""
+    rows = [(None, n % 3, "user", f"said {n}") for n in range(50)]
+    rows += [rows[0], (1, 0, "user", "said 3"), (1, 1, "user", "more"), (2, 0, "user", "said 6")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = conversations.format_conversations(turns).collect()
+    lone = [r for r in got if r.conv_id is None]
+    assert len(lone) == 48 and {(r.n_turns, r.copies) for r in lone} == {(1, 1)}
+    assert {(r.conv_id, r.n_turns, r.copies) for r in got if r.conv_id} == {(1, 2, 1), (2, 1, 2)}
+
+
 def test_url_verdicts(spark):
     rules = {"org/": "allow", "example.org/es/": "block"}
     cases = {"http://A.Example.ORG/es/x?q#f": ("a.example.org", "/es/x", "example.org/es/", "block"),
