@@ -57,8 +57,13 @@ def least_matches(percent: int = SIMILARITY_PERCENT, miss: float = MISS) -> dict
     return need
 
 
+def with_row_hash(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, row_hash): the hash finds a row again, with or without an id."""
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_hash"))
+
+
 def sketched(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, node, signature) per row of ``docs``.
+    """(doc_id, row_hash, n_shingles, node, signature) per row of ``docs``.
 
     ``node`` is a hash of the whole shingle set, equal for equal sets, and
     null for a text without words.
@@ -72,13 +77,13 @@ def sketched(docs: DataFrame) -> DataFrame:
             sizes = np.diff(bounds)
             signatures = hasher.signatures(sets, bounds)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes.astype(np.int64)),
+                [batch.column("doc_id"), batch.column("row_hash"), pa.array(sizes.astype(np.int64)),
                  pa.array(set_hashes(sets, bounds), mask=sizes == 0),
                  pa.array([row.tobytes() for row in signatures], pa.binary())],
-                ["doc_id", "n_shingles", "node", "signature"])
+                ["doc_id", "row_hash", "n_shingles", "node", "signature"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {id_type}, n_shingles long, node long, signature binary")
+    return with_row_hash(docs).mapInArrow(
+        sketch, f"doc_id {id_type}, row_hash long, n_shingles long, node long, signature binary")
 
 
 def set_hashes(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -153,12 +158,14 @@ def likely_pairs(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataF
 def verified_links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select("doc_id", "text").join(classes.join(nodes, "node").select("doc_id"), "doc_id", "left_semi")
+    texts = with_row_hash(docs).join(classes.join(nodes, "node").select("row_hash"), "row_hash", "left_semi")
 
     def collected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler, seen = Shingler(), set()
         for batch in slices(batches, most=SLICE_BYTES):
-            sets, bounds = shingler.sets(batch.column("text"))
+            # Copies without an id share their hash; one of them is enough.
+            fresh = [key not in seen and not seen.add(key) for key in batch.column("row_hash").to_pylist()]
+            sets, bounds = shingler.sets(batch.filter(pa.array(fresh, pa.bool_())).column("text"))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(set_hashes(sets, bounds)),
                  pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(sets.view(np.int64)))],
@@ -189,7 +196,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     checkpoint_root(docs.sparkSession)
     rows = sketched(docs).checkpoint()
     classes = rows.where("node IS NOT NULL").groupBy("node") \
-        .agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"),
+        .agg(F.min("doc_id").alias("doc_id"), F.min("row_hash").alias("row_hash"), F.any_value("n_shingles").alias("n_shingles"),
              F.any_value("signature").alias("signature")).checkpoint()
     bands = shared_bands(classes).checkpoint()
     links = None

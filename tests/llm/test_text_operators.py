@@ -66,6 +66,15 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_without_an_id_join_groups(spark):
+    """The middle text alone is close enough to both others."""
+    words = [f"w{n}" for n in range(100)]
+    chain = [words, [*words[:85], *(f"x{n}" for n in range(12))], [*words[12:85], *(f"x{n}" for n in range(12))]]
+    rows = [(n, " ".join(text)) for n, text in zip((1, None, 3), chain)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id, r.kept) for r in got} == {(1, 1, True), (None, 1, False), (3, 1, False)}
+
+
 def test_bayesian_pruning_keeps_similar_pairs():
     need, rng = near_duplicates.least_matches(), np.random.default_rng(1)
     alike = rng.random((20_000, near_duplicates.FUNCTIONS)) < 0.75
