@@ -286,6 +286,22 @@ def test_shards_are_even_and_stable(docs, nothing):
     assert sharding.place_on_shards(nothing, names).count() == 0
 
 
+def test_stages_tell_rows_with_equal_or_no_ids_apart(spark, scratch):
+    """The documents and the benchmark item are made up for the test."""
+    import corpus_pipeline
+    twice, copied, alone, leaked = (" ".join(f"{name}{n}" for n in range(80)) for name in "abcd")
+    rows = [(1, twice), (1, twice), (None, copied), (2, copied), (None, copied), (None, alone), (None, alone),
+            (None, leaked)]
+    docs = spark.createDataFrame([(n, t, "en", "s", len(t)) for n, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[1:4]):
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{number}")
+        docs = spark.read.parquet(f"{scratch}/{number}")
+    left = [(r.doc_id, r.text) for r in docs.collect()]
+    assert sorted(left, key=lambda r: r[1]) == [(1, twice), (2, copied), (None, alone)]
+
+
 def test_pipeline_keeps_clean_documents(spark, tiny):
     import corpus_pipeline
     pieces = corpus_pipeline.run(spark, tiny)
