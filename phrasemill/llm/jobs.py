@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.llm import (conversations, decontamination, language, near_duplicates, packing,
-                            quality, repeats, sharding, toxicity, urls)
+from phrasemill.llm import (conversations, decontamination, importance, language, licenses, manifest,
+                            near_duplicates, packing, quality, repeats, sharding, toxicity, urls)
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
@@ -84,3 +84,18 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds."""
     return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document."""
+    return licenses.license_summary(licenses.find_licenses(table(spark, folder, "documents")))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the rank of those drawn by it."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashes that prove that each document belongs to the dataset unchanged."""
+    return manifest.verify_documents(table(spark, folder, "documents"))

@@ -13,6 +13,8 @@ import pyarrow as pa
 
 WHITESPACE = b" \t\n\v\f\r"
 NON_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
+# A-Z as a-z, every other ASCII character but a-z and 0-9 as a space.
+PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 SLICE_BYTES = 4 << 20      # text handled at a time
 HASHED_BYTES = 1 << 18     # bytes hashed at a time; bounds the 64-bit arrays
@@ -42,6 +44,11 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def plain_words(text: bytes | None) -> list[bytes]:
+    """The lower-cased runs of letters, digits and characters beyond ASCII of a text."""
+    return (text or b"").translate(PLAIN).split()
+
+
 def scrambled(x: np.ndarray) -> np.ndarray:
     """64-bit finalizer: every input bit changes about half of the output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
