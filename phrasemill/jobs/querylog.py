@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.jobs.common import prepare
-from phrasemill.plans import querylog, querylog_stats as stats
+from phrasemill.plans import querylog, querylog_stats as stats, suggestions
+from phrasemill.session import checkpoint_root
 from phrasemill.sources import tables
 
 
@@ -113,3 +114,14 @@ def completion_mrr_by_prefix_length(spark: SparkSession, folder: str) -> DataFra
 
 def approx_distinct_users_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return stats.approx_distinct_users_per_day(_log(spark, folder))
+
+
+def query_spelling_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Rare training queries with the frequent one that they probably meant."""
+    return suggestions.query_spelling_corrections(_log(spark, folder))
+
+
+def related_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten queries that lead most often to the sites clicked for each query."""
+    checkpoint_root(spark)
+    return suggestions.related_queries(_log(spark, folder))

@@ -12,6 +12,7 @@ from phrasemill.operators.links import (allow_list_coverage as coverage,
                                         anchor_text_by_target as by_target,
                                         nofollow_share_by_host as nofollow_share)
 from phrasemill.plans import phrase_stats, web
+from phrasemill.session import checkpoint_root
 from phrasemill.sources import tables
 
 
@@ -55,6 +56,12 @@ def phrase_page_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return phrase_stats.phrase_page_frequency(_records(spark, folder))
 
 
+def phrase_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of phrases that occur together on at least three pages."""
+    checkpoint_root(spark)
+    return phrase_stats.phrase_cooccurrence(_records(spark, folder))
+
+
 def phrase_counts_by_host(spark: SparkSession, folder: str) -> DataFrame:
     return phrase_stats.phrase_counts_by_host(_records(spark, folder))
 

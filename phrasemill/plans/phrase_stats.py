@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from phrasemill.functions.entities import unescape_html
 from phrasemill.functions.text import normalize_phrase, split_on_colon, split_on_punctuation
 from phrasemill.functions.urls import host_of
+from phrasemill.operators.cooccurrence import frequent_pairs
 from phrasemill.operators.pages import POSITION, scan_records
 from phrasemill.operators.phrases import (MIN_COUNT, count_phrases, frequent_phrases, page_texts,
                                           sort_by_count)
@@ -39,6 +40,13 @@ def phrase_page_frequency(records: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).alias("pages"))
 
 
+def phrase_cooccurrence(records: DataFrame, min_pages: int = MIN_COUNT) -> DataFrame:
+    """Pairs of non-empty phrases that occur together on at least ``min_pages`` pages."""
+    on_pages = web_phrase_occurrences(records, *POSITION).where("text != ''") \
+        .select(F.struct(*POSITION).alias("page"), "text").distinct().checkpoint()
+    return frequent_pairs(on_pages, min_pages).toDF("phrase_a", "phrase_b", "pages")
+
+
 def _with_host(records: DataFrame) -> DataFrame:
     """Records with their host, computed once per record before the scan."""
     return records.withColumn("host", host_of("target_uri"))
