@@ -15,6 +15,8 @@ link texts:
   included) and whitespace is collapsed;
 * an ``<a>`` start tag closes a still-open link, and an unclosed link runs to
   the end of the document;
+* a comment ends at ``-->`` or ``--!>``, an empty one also at ``<!-->`` or
+  ``<!--->``, and an open one runs to the end;
 * comments, ``<script>``, ``<style>`` and ``<title>`` content and attribute
   values (image alt text) are not link text; ``<br>`` and block-level
   elements separate words;
@@ -57,6 +59,8 @@ _ATTRIBUTE = re.compile(r"""([^ \t\n\r\f/>][^ \t\n\r\f/>=]*)"""
 _ATTRIBUTE_REFERENCE = re.compile(
     "&(?:#(?:[xX][0-9a-fA-F]+|[0-9]+);?|[A-Za-z][A-Za-z0-9]*(?:;|(?![A-Za-z0-9=])))")
 
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
+
 ANCHOR_TYPE = T.StructType([T.StructField("text", T.StringType()),
                             T.StructField("href", T.StringType()),
                             T.StructField("rel", T.StringType())])
@@ -116,6 +120,10 @@ class _PageScanner(HTMLParser):
             self._link[0].append(" ")
 
     # -- tokenizer callbacks -----------------------------------------------
+    def parse_comment(self, i, report=1):
+        """Where the comment that starts at ``i`` ends; the document is fed as a whole."""
+        return _COMMENT.match(self.rawdata, i).end()
+
     def handle_starttag(self, tag, attrs):
         if tag == "title":
             self._title_parts = []

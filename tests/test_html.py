@@ -31,6 +31,10 @@ EXTRACTION = [
     ("<a>One <textarea>R&amp;D <b></textarea></a><iframe><a>no</a></iframe>", ["One R&D <b>"], ["One R&D <b>"]),
     ("<a>in <xmp>&amp; <i>", ["in &amp; <i>"], ["in &amp; <i>"]),
     ("<script src=x /><a>no</a></script><a>yes</a>", ["yes"], ["yes"]),
+    ("<!--><a>one</a>--><!---><a>two</a>-->", ["one", "two"], ["one", "two"]),
+    ("<!-- x --!><a>one</a><!-- - -> > --><a>two</a>", ["one", "two"], ["one", "two"]),
+    ("<!--><!----><a>one</a><!----!><a>two</a><!-- --- ><a>no</a>", ["one", "two"], ["one", "two"]),
+    ("<a>one<!-- > -- ></a><a>no</a>\n", ["one"], ["one"]),
 ]
 
 

@@ -1,11 +1,13 @@
 """File sources and sinks: archive files, text lists, search logs, exports."""
 
 import gzip
+import io
 import os
+import random
 
 from phrasemill.sources.counts import read_counts, write_counts
 from phrasemill.sources.text import format_query_log, read_id_list, read_query_log
-from phrasemill.sources.warc import iter_records, read_warc
+from phrasemill.sources.warc import GzipMembers, iter_records, read_warc
 
 
 def warc(record_type, body, uri=None, trec=None, length=None, rid="x"):
@@ -76,12 +78,42 @@ def test_read_warc_variants(spark, scratch):
 
 
 def test_iter_records_stops_at_garbage():
-    import io
     rows = list(iter_records(io.BufferedReader(io.BytesIO(records()[1] + b"\r\n\r\nnot a record")),
                              "f"))
     assert rows[0]["error"] is None and rows[1]["error"] is not None
 
 
+def numbered_members(padding=b""):
+    """Five made-up records, each compressed on its own."""
+    bodies = [random.Random(n).randbytes(3000 * n + 50).hex().encode() for n in range(5)]
+    return bodies, [gzip.compress(warc("response", body, rid=str(n)) + b"\r\n\r\n") + padding
+                    for n, body in enumerate(bodies)]
+
+
+def check_members(bodies, members, damaged):
+    rows = list(iter_records(GzipMembers(io.BytesIO(b"".join(members))), "f"))
+    assert [r["record_no"] for r in rows] == [0, 1, 2, 3, 4]
+    assert [r["error"] is not None for r in rows] == [n in damaged for n in range(5)]
+    assert all(r["payload"] == body for n, (r, body) in enumerate(zip(rows, bodies)) if n not in damaged)
+    return rows
+
+
+def test_records_after_a_damaged_gzip_member_are_read():
+    """Members are damaged on purpose: in the header, the data and the checksum, and cut short."""
+    check_members(*numbered_members(), ())
+    check_members(*numbered_members(bytes(600)), ())
+    for at in range(5):
+        for damage in (lambda m: b"\x1f\x8b\x08\xff" + m[4:], lambda m: m[:40] + bytes(30) + m[70:],
+                       lambda m: m[:-8] + bytes(4) + m[-4:], lambda m: m[:len(m) // 2]):
+            bodies, members = numbered_members()
+            members[at] = damage(members[at])
+            check_members(bodies, members, (at,))
+    bodies, members = numbered_members()
+    members[1], members[2] = members[1][:-8] + b"none" + members[1][-4:], members[2][:500] + bytes(20) + members[2][520:]
+    rows = check_members(bodies, members, (1, 2))
+    assert rows[2]["record_id"] == "<urn:uuid:2>" and bodies[2].startswith(rows[2]["payload"][:300])
+
+
 def test_read_id_list_keeps_lines(spark, scratch):
     # made-up allow-list lines: padding, tab, upper case, CRLF, an empty line
     lines = ["page-1", " page-2", "page-3\t", "PAGE-4", "page-5\r", "", "page-1"]
