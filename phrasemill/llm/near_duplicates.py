@@ -27,6 +27,7 @@ from pyspark.sql.window import Window
 from phrasemill.llm.shingles import SHINGLE_WORDS, MinHasher, Shingler
 from phrasemill.llm.words import scrambled, slices
 from phrasemill.operators.graph import components
+from phrasemill.plans.sizing import bounded_for_broadcast
 from phrasemill.session import checkpoint_root
 
 SIMILARITY_PERCENT = 75
@@ -35,6 +36,7 @@ BAND = 4                   # of them in a band; a pair at 0.75 shares none of 32
 BATCH = 32                 # compared at a time
 MISS = 1e-6                # probability of dropping a pair that reaches the similarity
 LEADER_ROUNDS = 2
+BROADCAST_ROWS = 4_000_000
 SLICE_BYTES = 2 << 20
 
 
@@ -158,7 +160,10 @@ def likely_pairs(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataF
 def verified_links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = with_row_hash(docs).join(classes.join(nodes, "node").select("row_hash"), "row_hash", "left_semi")
+    wanted = classes.join(nodes, "node").select("row_hash").checkpoint()
+    # Few texts are wanted; where their hashes can be broadcast, no other text is moved.
+    wanted = bounded_for_broadcast(wanted, BROADCAST_ROWS) or wanted
+    texts = with_row_hash(docs).join(wanted, "row_hash", "left_semi")
 
     def collected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, seen = Shingler(), set()
