@@ -19,6 +19,7 @@ to the left.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ from pyspark.sql.window import Window
 
 from phrasemill.llm.words import scrambled, slices, text_buffers
 
+BASE = 0x9E3779B97F4A7C15  # of polynomial hashes; odd, so that steps can be undone
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 32
 SCANNED_BYTES = 1 << 19    # window starts handled at a time
@@ -41,12 +43,11 @@ class AnchorFinder:
 
     def __init__(self, length: int):
         self.length, self.spread = length, length - ANCHOR_BYTES + 1
-        base = 0x9E3779B97F4A7C15
         size = SCANNED_BYTES + 2 * length
-        steps = np.full(size, base, np.uint64)
+        steps = np.full(size, BASE, np.uint64)
         steps[0] = 1
         self.up = np.multiply.accumulate(steps)
-        steps[1:] = pow(base, -1, 1 << 64)
+        steps[1:] = pow(BASE, -1, 1 << 64)
         self.down = np.multiply.accumulate(steps)
         self.codes = scrambled(np.arange(1, 257, dtype=np.uint64))
 
@@ -156,34 +157,64 @@ def reaches(shared: np.ndarray, lefts: np.ndarray, sizes: np.ndarray, length: in
     """
     far, near = np.full(len(shared), -1), np.full(len(shared), -1)
     steps = lefts.shape[1]
-    before = np.zeros((steps + 1, len(shared)), np.uint64)
-    for d in range(steps):
-        before[d + 1] = scrambled(before[d] + lefts[:, d] + np.uint64(1))
+    codes = scrambled(np.arange(1, 257, dtype=np.uint64))
+    base, inverse = np.uint64(BASE), np.uint64(pow(BASE, -1, 1 << 64))
 
-    def recurring(d: int, rows: np.ndarray) -> np.ndarray:
+    def recurring(d: int, rows: np.ndarray, before: np.ndarray) -> np.ndarray:
         groups = np.cumsum(shared < length - d)[rows].astype(np.uint64)
-        keys = scrambled(before[d][rows] ^ scrambled(groups + np.uint64(1 << 40)))
+        keys = scrambled(before ^ scrambled(groups + np.uint64(1 << 40)))
         fits = sizes[rows] >= d
         rows, keys = rows[fits], keys[fits]
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]
         return rows[order[np.append(same, False) | np.append(False, same)]] if len(rows) else rows
 
+    # One hash per suffix stands for the d bytes before it.  It is carried from
+    # each d to the next, in both directions, as all of them would fill the memory.
+    whole = np.zeros(len(shared), np.uint64)
+    for d in range(steps):
+        whole = whole * base + codes[lefts[:, d]]
     family = np.cumsum(shared < ANCHOR_BYTES)
     for found, distances in ((far, range(steps, -1, -1)), (near, range(steps + 1))):
         rows = np.arange(len(shared))
+        before = whole if found is far else np.zeros(len(shared), np.uint64)
         for d in distances:
-            hits = recurring(d, rows)
+            hits = recurring(d, rows, before)
             found[hits[found[hits] < 0]] = d
             if d % 8 == 0:  # sets in which every suffix has its answer need no more looks
                 open_ = np.zeros(family[-1] + 1, bool)
                 open_[family[rows[found[rows] < 0]]] = True
-                rows = rows[open_[family[rows]]]
+                left = open_[family[rows]]
+                rows, before = rows[left], before[left]
             if not len(rows):
                 break
+            if found is far and d:
+                before = (before - codes[lefts[rows, d - 1]]) * inverse
+            elif found is near and d < steps:
+                before = before * base + codes[lefts[rows, d]]
     return far, near
 
 
+class Suffixes:
+    """Merged suffixes with what stands before them, in flat arrays."""
+
+    def __init__(self, before: int):
+        self.before, self.shared, self.sizes = before, array("H"), array("H")
+        self.lefts, self.owners = bytearray(), array("q")
+
+    def __len__(self) -> int:
+        return len(self.shared)
+
+    def append(self, shared: int, left: bytes, owner: tuple[int, int, int]) -> None:
+        self.shared.append(shared)
+        self.sizes.append(len(left))
+        self.lefts += left[::-1].ljust(self.before, b"\0")
+        self.owners.extend(owner)
+
+    def drop_last(self) -> None:
+        del self.shared[-1:], self.sizes[-1:], self.lefts[-self.before:], self.owners[-3:]
+
+
 TEXT_KEY = ["k1", "k2"]
 
 
@@ -262,36 +293,34 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             [pa.array(column, pa.int32() if n == 0 else pa.binary()) for n, column in enumerate(zip(*out))],
             ["part", "shared", "sizes", "rests", "left_sizes", "lefts", "owners"])
 
+    def tags(run: dict) -> Iterator[tuple[bytes, tuple[int, int, int]]]:
+        owners, at = iter(memoryview(run["owners"]).cast("q")), 0
+        for size, owner in zip(memoryview(run["left_sizes"]).cast("H"), zip(owners, owners, owners)):
+            yield run["lefts"][at:at + size], owner
+            at += size
+
     def judged(runs: list[dict]) -> Iterator[pa.RecordBatch]:
-        tagged = []
-        for run in runs:
-            ends = np.cumsum(np.frombuffer(run["left_sizes"], "<u2")).tolist()
-            owners = np.frombuffer(run["owners"], "<i8").reshape(-1, 3).tolist()
-            lefts = [run["lefts"][a:b] for a, b in zip([0, *ends], ends)]
-            tagged.append(Run(np.frombuffer(run["shared"], "<u2").tolist(), np.frombuffer(run["sizes"], "<u2").tolist(),
-                              run["rests"], zip(lefts, owners)))
-        family, block = [], []
-        for _, shared, tag in merged(tagged):
+        block, first = Suffixes(before), 0  # first of the suffixes with equal starts
+        for _, shared, (left, owner) in merged([Run(memoryview(run["shared"]).cast("H"), memoryview(run["sizes"]).cast("H"),
+                                                    run["rests"], tags(run)) for run in runs]):
             if shared < ANCHOR_BYTES:
-                if len(family) > 1:
-                    block += family
-                family = []
+                if len(block) - first == 1:
+                    block.drop_last()
                 if len(block) >= MERGED_SUFFIXES:
                     yield answered(block)
-                    block = []
-            family.append((shared, *tag))
-        if len(family) > 1:
-            block += family
-        if block:
+                    block = Suffixes(before)
+                first = len(block)
+            block.append(shared, left, owner)
+        if len(block) - first == 1:
+            block.drop_last()
+        if len(block):
             yield answered(block)
 
-    def answered(block: list[tuple]) -> pa.RecordBatch:
-        sizes = np.array([len(left) for _, left, _ in block])
-        lefts = np.frombuffer(b"".join(left[::-1].ljust(before, b"\0") for _, left, _ in block), np.uint8)
-        far, near = reaches(np.array([s for s, _, _ in block]), lefts.reshape(-1, before), sizes, length)
-        owners = np.array([owner for _, _, owner in block], np.int64)
+    def answered(block: Suffixes) -> pa.RecordBatch:
+        far, near = reaches(np.asarray(block.shared), np.frombuffer(block.lefts, np.uint8).reshape(-1, before),
+                            np.asarray(block.sizes), length)
         hit = far >= 0
-        k1, k2, at = owners[hit].T
+        k1, k2, at = np.asarray(block.owners).reshape(-1, 3)[hit].T
         return pa.RecordBatch.from_arrays(
             [pa.array(np.ascontiguousarray(c)) for c in (k1, k2, at - far[hit], at - near[hit] + length)],
             [*TEXT_KEY, "first", "end"])
