@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.jobs.common import prepare
 from phrasemill.operators import archive
+from phrasemill.session import scratch_folder
 from phrasemill.sources import tables
 
 
@@ -37,3 +38,10 @@ def latest_capture_per_url(spark: SparkSession, folder: str) -> DataFrame:
     """Newest capture per URL, built by merging monthly batches in turn."""
     from phrasemill.plans.incremental import latest_captures_by_month
     return latest_captures_by_month(_records(spark, folder))
+
+
+def crawl_volume_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl volume by month, host and record type at every level, from a stored summary."""
+    path = scratch_folder(spark, "crawl-summary")
+    archive.monthly_crawl_summary(_records(spark, folder)).write.parquet(path)
+    return archive.crawl_volume_levels(spark.read.parquet(path))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.jobs.common import prepare
+from phrasemill.operators.intervals import daily_peaks
 from phrasemill.plans import querylog, querylog_stats as stats, suggestions
 from phrasemill.session import checkpoint_root
 from phrasemill.sources import tables
@@ -125,3 +126,8 @@ def related_queries(spark: SparkSession, folder: str) -> DataFrame:
     """The ten queries that lead most often to the sites clicked for each query."""
     checkpoint_root(spark)
     return suggestions.related_queries(_log(spark, folder))
+
+
+def daily_session_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The most search sessions open at once on each day."""
+    return daily_peaks(stats.query_sessions(_log(spark, folder)), "start_time", "end_time")

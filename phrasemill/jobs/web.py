@@ -10,6 +10,7 @@ from phrasemill.operators import sketches
 from phrasemill.operators.links import (allow_list_coverage as coverage,
                                         allow_list_share_by_host as share_by_host,
                                         anchor_text_by_target as by_target,
+                                        link_target_captures as target_captures,
                                         nofollow_share_by_host as nofollow_share)
 from phrasemill.plans import phrase_stats, web
 from phrasemill.session import checkpoint_root
@@ -177,3 +178,8 @@ def anchor_phrase_host_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Link phrases seen >= 3 times, with how many hosts use them and the
     host using each most."""
     return phrase_stats.anchor_phrase_host_spread(_records(spark, folder))
+
+
+def link_target_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """What had been captured of each link's target when the link was seen."""
+    return target_captures(_records(spark, folder))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from phrasemill.functions.html import payload_body_offset
 from phrasemill.functions.urls import host_of
 from phrasemill.operators.pages import POSITION
+from phrasemill.operators.sketches import LG_K
 from phrasemill.plans.sizing import bounded_for_broadcast
 
 AUDIT_REASONS = ("repeated", "truncated", "overlong", "empty_block", "no_target_uri",
@@ -105,6 +106,34 @@ def crawl_daily_volume(records: DataFrame) -> DataFrame:
         F.countDistinct("target_uri").alias("distinct_uris"))
 
 
+def monthly_crawl_summary(records: DataFrame) -> DataFrame:
+    """Records, bytes and a sketch of the URLs per month, host and record type.
+
+    The sketches are stored with the table and merge with those of other months,
+    hosts or types, so no level of ``crawl_volume_levels`` reads the records again.
+    """
+    per_position = records.select(*POSITION, F.trunc("warc_date", "month").alias("month"),
+                                  host_of("target_uri").alias("host"), "warc_type", "target_uri",
+                                  F.length("payload").cast("long").alias("bytes")).dropDuplicates(POSITION)
+    return per_position.groupBy("month", "host", "warc_type").agg(
+        F.count("*").alias("records"), F.sum("bytes").alias("bytes"),
+        F.hll_sketch_agg("target_uri", LG_K).alias("urls"))
+
+
+def crawl_volume_levels(summary: DataFrame) -> DataFrame:
+    """Crawl volume at every level of month, host and record type.
+
+    ``by_month``, ``by_host`` and ``by_type`` say which of the three a row is split
+    by; the others are null.  distinct_urls is estimated within 2 %.
+    """
+    levels = summary.cube("month", "host", "warc_type").agg(
+        *[(F.grouping(column) == 0).alias(f"by_{name}")
+          for name, column in (("month", "month"), ("host", "host"), ("type", "warc_type"))],
+        F.sum("records").alias("records"), F.sum("bytes").alias("bytes"),
+        F.hll_sketch_estimate(F.hll_union_agg("urls")).alias("distinct_urls"))
+    return levels.select("by_month", "by_host", "by_type", "month", "host", "warc_type", "records", "bytes", "distinct_urls")
+
+
 def body_facts(records: DataFrame) -> DataFrame:
     """Per response position: body length and SHA-256 of the body bytes."""
     with_offset = responses(records).select(

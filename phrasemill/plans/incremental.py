@@ -1,100 +1,37 @@
-"""Keyed tables maintained by merging batches, safe to replay.
-
-A ``VersionedTable`` lives in one folder.  Each batch is written once, as a
-delta ``d<n>`` holding only its own rows combined by key, and then one row
-(batch id, n, base) is appended to the ``_applied`` log.  Every
-``compact_every`` batches the newest full version and the deltas after it
-are folded into a new full version ``v<n>``, so a batch costs its own size
-plus, amortized, a fraction of the table, and a read combines one full
-version with fewer than ``compact_every`` deltas.  The table is whatever the
-log names, so a batch that fails half-way leaves it as it was (its files are
-overwritten on retry), and a batch whose id is already in the log is
-skipped: applying a batch twice changes nothing.
+"""Tables built batch by batch, safe to replay.
+
+Each batch is written as one partition, named by the batch, with its rows
+already combined by key.  Writing a batch again replaces its partition, so a batch
+that failed half-way or is replayed counts once.  Readers combine the partitions
+by key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from phrasemill.operators.archive import CAPTURE_COLUMNS, latest_captures, response_captures
 from phrasemill.operators.phrases import MIN_COUNT, as_count_table, count_phrases, frequent_phrases
 from phrasemill.plans.web import web_phrase_occurrences
 from phrasemill.session import scratch_folder
 
-_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()),
-                            T.StructField("version", T.LongType()),
-                            T.StructField("base", T.LongType())])
-
-COMPACT_EVERY = 8
-
-
-class VersionedTable:
-    """A keyed table in ``path`` updated by ``merge(current, rows) -> new``.
-
-    ``rows`` has the table's schema, and ``merge`` must be a union followed
-    by a keyed combine (a sum, a newest-wins maximum), so that merging in
-    any grouping of batches gives the same table.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 merge: Callable[[DataFrame, DataFrame], DataFrame],
-                 compact_every: int = COMPACT_EVERY):
-        if compact_every < 1:
-            raise ValueError("compact_every must be at least 1")
-        self.spark, self.path, self.schema, self.merge = spark, path.rstrip("/"), schema, merge
-        self.compact_every = compact_every
-
-    def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_applied")
-        except AnalysisException:
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
-
-    def _state(self) -> tuple[int, int]:
-        """(newest delta number, newest full version number); 0 for none."""
-        row = self._log().agg(F.max("version"), F.max("base")).first()
-        return (row[0] or 0, row[1] or 0) if row else (0, 0)
-
-    def applied(self) -> set[str]:
-        """Ids of the batches already merged (one small row per batch)."""
-        return {r.batch_id for r in self._log().select("batch_id").collect()}
-
-    def version(self) -> int:
-        return self._state()[0]
-
-    def _read_at(self, version: int, base: int) -> DataFrame:
-        parts = ([f"{self.path}/v{base}"] if base else []) + \
-            [f"{self.path}/d{n}" for n in range(base + 1, version + 1)]
-        if not parts:
-            return self._empty()
-        rows = self.spark.read.schema(self.schema).parquet(*parts)
-        # A full version or a single delta is already combined by key.
-        return rows if len(parts) == 1 else self.merge(self._empty(), rows)
-
-    def read(self) -> DataFrame:
-        return self._read_at(*self._state())
-
-    def apply(self, batch_id: str, rows: DataFrame) -> bool:
-        """Merge ``rows`` unless ``batch_id`` was applied; True if merged."""
-        if batch_id in self.applied():
-            return False
-        version, base = self._state()
-        n = version + 1
-        self.merge(self._empty(), rows).write.mode("overwrite").parquet(f"{self.path}/d{n}")
-        if n % self.compact_every == 0:
-            self._read_at(n, base).write.mode("overwrite").parquet(f"{self.path}/v{n}")
-            base = n
-        (self.spark.createDataFrame([(batch_id, n, base)], _LOG_SCHEMA)
-         .write.mode("append").parquet(f"{self.path}/_applied"))
-        return True
+
+def write_batch(rows: DataFrame, path: str, batch: str) -> None:
+    """Write the rows of one batch, or replace them if it has been written before."""
+    rows.withColumn("batch", F.lit(batch)).write.partitionBy("batch").mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches; none if no batch has been written yet."""
+    try:
+        return spark.read.schema(f"{schema}, batch string").parquet(path).drop("batch")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def _months(records: DataFrame) -> list:
@@ -112,58 +49,34 @@ def _month_batch(records: DataFrame, month) -> DataFrame:
 
 # -- running phrase counts --------------------------------------------------
 
-COUNT_SCHEMA = T.StructType([T.StructField("text", T.StringType()),
-                             T.StructField("cnt", T.LongType())])
-
-
-def add_counts(current: DataFrame, batch_counts: DataFrame) -> DataFrame:
-    """Upsert: add a batch's counts to the stored ones, inserting new keys."""
-    return (current.select("text", "cnt").unionByName(batch_counts.select("text", "cnt"))
-            .groupBy("text").agg(F.sum("cnt").cast("long").alias("cnt")))
+COUNT_SCHEMA = "text string, cnt long"
 
 
-def phrase_count_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, COUNT_SCHEMA, add_counts)
-
-
-def apply_phrase_batch(table: VersionedTable, batch_id: str, records: DataFrame) -> bool:
-    """Count one batch of archive records and merge it into ``table``."""
-    return table.apply(batch_id, count_phrases(web_phrase_occurrences(records)))
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """(text, cnt) over all batches of counts in ``path``."""
+    return read_batches(spark, path, COUNT_SCHEMA).groupBy("text").agg(F.sum("cnt").alias("cnt"))
 
 
 def incremental_phrase_counts(records: DataFrame, path: str | None = None,
                               min_count: int = MIN_COUNT) -> DataFrame:
     """Web phrase counts built month by month; the minimum is applied on read."""
     spark = records.sparkSession
-    table = phrase_count_table(spark, path or scratch_folder(spark, "phrase-counts"))
+    path = path or scratch_folder(spark, "phrase-counts")
     for month in _months(records):
-        apply_phrase_batch(table, f"month={month.isoformat()}", _month_batch(records, month))
-    return as_count_table(frequent_phrases(table.read(), min_count))
+        write_batch(count_phrases(web_phrase_occurrences(_month_batch(records, month))), path, str(month))
+    return as_count_table(frequent_phrases(read_counts(spark, path), min_count))
 
 
 # -- newest capture per URL -------------------------------------------------
 
-CAPTURE_SCHEMA = T.StructType([
-    T.StructField("target_uri", T.StringType()), T.StructField("warc_date", T.TimestampType()),
-    T.StructField("record_id", T.StringType()), T.StructField("trec_id", T.StringType()),
-    T.StructField("warc_file", T.StringType()), T.StructField("record_no", T.LongType())])
-
-
-def upsert_latest(current: DataFrame, captures: DataFrame) -> DataFrame:
-    """A newer capture replaces the stored row; older or equal ones do not."""
-    return latest_captures(current.select(*CAPTURE_COLUMNS)
-                           .unionByName(captures.select(*CAPTURE_COLUMNS)))
-
-
-def capture_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, CAPTURE_SCHEMA, upsert_latest)
+CAPTURE_SCHEMA = ("target_uri string, warc_date timestamp, record_id string, trec_id string, "
+                  "warc_file string, record_no long")
 
 
 def latest_captures_by_month(records: DataFrame, path: str | None = None) -> DataFrame:
-    """The newest capture per URL, merged one month of records at a time."""
+    """The newest capture per URL, kept for one month of records at a time."""
     spark = records.sparkSession
-    table = capture_table(spark, path or scratch_folder(spark, "latest-captures"))
+    path = path or scratch_folder(spark, "latest-captures")
     for month in _months(records):
-        table.apply(f"month={month.isoformat()}",
-                    response_captures(_month_batch(records, month)))
-    return table.read()
+        write_batch(latest_captures(response_captures(_month_batch(records, month))), path, str(month))
+    return latest_captures(read_batches(spark, path, CAPTURE_SCHEMA).select(*CAPTURE_COLUMNS))

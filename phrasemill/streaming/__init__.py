@@ -1,9 +1,8 @@
-"""Streaming versions of the counting jobs.
+"""Streaming versions of the counting jobs, and search sessions as they close.
 
-Every job reads its input as a Structured Streaming source and merges each
-micro-batch into a keyed table kept by ``plans.incremental.VersionedTable``
-through ``foreachBatch``.  The stream's checkpoint records source progress;
-the table's log records merged batch ids.  A batch replayed after a failure
-or restart carries the same id and is skipped, so no row is lost or counted
-twice.  No watermark is set: late rows count in their own key however late.
+The counting jobs combine each micro-batch by key and write it through
+``foreachBatch`` as one partition of a table (``plans.incremental``).  A batch
+replayed after a failure or restart replaces its partition, so no row is lost or
+counted twice.  They set no watermark: late rows count in their own key however
+late.  Sessions are kept in Spark's state store until a watermark closes them.
 """

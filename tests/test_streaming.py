@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.jobs import querylog as log_jobs
 from phrasemill.jobs import web as web_jobs
-from phrasemill.plans.incremental import VersionedTable, COUNT_SCHEMA, add_counts
+from phrasemill.plans.incremental import read_counts, write_batch
 from phrasemill.plans.querylog_stats import daily_top_queries
 from phrasemill.sources import tables
 from phrasemill.streaming import jobs as streams
@@ -63,26 +63,11 @@ def test_streaming_query_jobs(spark, tiny, scratch):
     assert short.count() == log.where("query_time IS NULL OR query_time = ''").count()
 
 
-def test_replayed_batch_is_skipped(spark, scratch):
-    table = VersionedTable(spark, scratch, COUNT_SCHEMA, add_counts)
+def test_replayed_batch_counts_once(spark, scratch):
+    path = os.path.join(scratch, "counts")
+    assert read_counts(spark, path).count() == 0
     batch = spark.createDataFrame([("a", 2), ("b", 1)], "text string, cnt long")
-    assert table.apply("batch=0", batch)
-    assert not table.apply("batch=0", batch)
-    assert table.apply("batch=1", batch)
-    assert sorted(map(tuple, table.read().collect())) == [("a", 4), ("b", 2)]
-
-
-def test_compaction_keeps_the_running_table(spark, scratch):
-    import os
-    table = VersionedTable(spark, scratch, COUNT_SCHEMA, add_counts, compact_every=2)
-    batches = [[("a", 1)], [("a", 2), ("b", 1)], [("c", 5)], [("b", 1), ("a", 1)], [("a", 3)]]
-    want = {}
-    for i, rows in enumerate(batches):
-        assert table.apply(f"batch={i}", spark.createDataFrame(rows, "text string, cnt long"))
-        for text, cnt in rows:
-            want[text] = want.get(text, 0) + cnt
-        assert dict(map(tuple, table.read().collect())) == want
-    assert not table.apply("batch=3", spark.createDataFrame([("z", 9)], "text string, cnt long"))
-    assert dict(map(tuple, table.read().collect())) == want
-    assert os.path.isdir(f"{scratch}/v2") and os.path.isdir(f"{scratch}/v4")
-    assert not os.path.exists(f"{scratch}/v5")
+    for name in ("0", "0", "1", "2", "1"):
+        write_batch(batch.where("cnt > 1") if name == "2" else batch, path, name)
+    write_batch(batch.limit(0), path, "3")
+    assert sorted(map(tuple, read_counts(spark, path).collect())) == [("a", 6), ("b", 2)]
