@@ -34,10 +34,11 @@ from html.entities import html5 as html5_names
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from phrasemill.functions.columns import evaluated_once
+from phrasemill.functions.columns import as_column, evaluated_once
 
 # Whitespace collapsed in extracted text: space, tab, LF, CR, FF and NBSP.
 _WHITESPACE = " \t\n\r\f\u00a0"
@@ -66,8 +67,6 @@ ANCHOR_TYPE = T.StructType([T.StructField("text", T.StringType()),
                             T.StructField("rel", T.StringType())])
 PAGE_TYPE = T.StructType([T.StructField("title", T.StringType()),
                           T.StructField("anchors", T.ArrayType(ANCHOR_TYPE))])
-DECODED_TYPE = T.StructType([T.StructField("html", T.StringType()),
-                             T.StructField("valid_utf8", T.BooleanType())])
 _ANCHOR_ARROW = pa.struct([("text", pa.string()), ("href", pa.string()),
                            ("rel", pa.string())])
 _PAGE_ARROW = pa.struct([("title", pa.string()),
@@ -222,28 +221,20 @@ def decode_body(payload: bytes | None) -> tuple[str, bool] | None:
         return body.decode("utf-8", "replace"), False
 
 
-@F.arrow_udf(T.IntegerType())
-def payload_body_offset(payload: pa.Array) -> pa.Array:
-    """Arrow UDF: byte length of the HTTP header of each payload."""
-    return pa.array([body_offset(p) for p in payload.to_pylist()], type=pa.int32())
+def payload_body_offset(payload) -> Column:
+    """``body_offset`` as a column expression."""
+    p = as_column(payload)
+    characters = F.decode(p, "ISO-8859-1")  # one for each byte
+    crlf, lf = F.instr(characters, "\r\n\r\n"), F.instr(characters, "\n\n")
+    end = F.when((crlf > 0) & ((lf == 0) | (crlf < lf)), crlf + 3).when(lf > 0, lf + 1).otherwise(F.length(p))
+    return F.when(characters.startswith("HTTP/"), end).when(p.isNotNull(), 0)
 
 
-payload_body_offset = evaluated_once(payload_body_offset)
-
-
-@F.arrow_udf(DECODED_TYPE)
-def decode_payload(payload: pa.Array) -> pa.Array:
-    """Arrow UDF: the decoded page of each payload, with a validity flag."""
-    html, valid = [], []
-    for p in payload.to_pylist():
-        decoded = decode_body(p)
-        html.append(None if decoded is None else decoded[0])
-        valid.append(None if decoded is None else decoded[1])
-    return pa.StructArray.from_arrays([pa.array(html, pa.string()), pa.array(valid, pa.bool_())],
-                                      names=["html", "valid_utf8"])
-
-
-decode_payload = evaluated_once(decode_payload)
+def decode_payload(payload) -> Column:
+    """``decode_body`` as a column expression: struct(html, valid_utf8)."""
+    p = as_column(payload)
+    body = F.substring(p, payload_body_offset(p) + 1, F.length(p)).cast("string")
+    return F.struct(F.make_valid_utf8(body).alias("html"), F.is_valid_utf8(body).alias("valid_utf8"))
 
 
 @F.arrow_udf(PAGE_TYPE)

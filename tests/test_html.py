@@ -1,9 +1,11 @@
 """Page scanning, HTTP payload decoding and entity decoding."""
 
+import random
+
 import pytest
 
 from phrasemill.functions.entities import unescape_html4
-from phrasemill.functions.html import body_offset, decode_body, scan_page
+from phrasemill.functions.html import body_offset, decode_body, decode_payload, payload_body_offset, scan_page
 from phrasemill.functions.urls import resolve_url
 
 # (html, texts the web job splits, texts the trusted job splits)
@@ -84,6 +86,19 @@ def test_body_offset_and_decoding():
     assert decode_body(b"\xf0\x9f\x98 z") == ("� z", False)
 
 
+def test_payloads_are_decoded_alike_in_columns(spark):
+    """Made-up payloads with broken headers and bytes that are no UTF-8."""
+    rng = random.Random(1)
+    pieces = [b"a", b"\r\n", b"\n", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xc0\xaf", *(c.encode()[:n] for c in "é中😀" for n in (1, 2, 3, 4))]
+    payloads = [b"HTTP/1.1 200\r\n" * rng.randrange(2) + b"".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(3000)]
+    rows = spark.createDataFrame([(p,) for p in [*payloads, b"", None]], "payload binary")
+    for r in rows.select("payload", payload_body_offset("payload").alias("at"), decode_payload("payload").alias("page")).collect():
+        if r.payload is None:
+            assert (r.at, r.page.html, r.page.valid_utf8) == (None, None, None)
+        else:
+            assert (r.at, *r.page) == (body_offset(r.payload), *decode_body(r.payload))
+
+
 @pytest.mark.parametrize("text,expected", [
     ("R&amp;D", "R&D"),
     ("&amp;lt;", "&lt;"),
