@@ -15,7 +15,7 @@ comparisons as they have members.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,6 +37,9 @@ BATCH = 32                 # compared at a time
 MISS = 1e-6                # probability of dropping a pair that reaches the similarity
 LEADER_ROUNDS = 2
 BROADCAST_ROWS = 4_000_000
+LEAST_SIDE = 8             # cells on a side of the grid over which pairs are dealt
+CELL_NODES = 1000
+PAIRS_AT_ONCE = 20_000
 SLICE_BYTES = 2 << 20
 
 
@@ -135,26 +138,49 @@ def remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
         .select(F.col("node").alias("a"), "b")
 
 
+def pairs_where(pairs: DataFrame, values: DataFrame,
+                holds: Callable[[list[bytes], np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """The ``pairs`` (a, b) of nodes for whose ``values`` (node, value) a test holds.
+
+    Pairs are dealt over a grid of cells, by a hash of either end, and a value is
+    sent once to each cell that needs it, however many pairs it has there.  The
+    grid grows with the nodes, so a cell holds about ``CELL_NODES`` a side.
+    ``holds`` gets a cell's values and each pair's two positions in them.
+    """
+    pairs = pairs.checkpoint()
+    ends = F.explode(F.array("a", "b")).alias("node")
+    side = LEAST_SIDE + pairs.select(ends).distinct().count() // CELL_NODES
+    place = [F.pmod(F.xxhash64(end), F.lit(side)) for end in ("a", "b")]
+    dealt = pairs.withColumn("cell", place[0] * side + place[1])
+    held = dealt.select(F.col("cell").alias("at"), ends).distinct().join(values, "node")
+
+    def tested(pairs: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
+        index = pd.Index(values["node"])
+        first, second = index.get_indexer(pairs["a"]), index.get_indexer(pairs["b"])
+        return pairs.loc[holds(values["value"].tolist(), first, second), ["a", "b"]]
+
+    return dealt.groupBy("cell").cogroup(held.groupBy("at")).applyInPandas(tested, "a long, b long")
+
+
 def likely_pairs(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """The pairs that sequential comparison of their signatures doesn't rule out."""
     need = least_matches(percent)
 
-    @F.pandas_udf("boolean")
-    def likely(left: pd.Series, right: pd.Series) -> pd.Series:
-        alike = np.frombuffer(b"".join(left), np.uint32) == np.frombuffer(b"".join(right), np.uint32)
-        alike = alike.reshape(len(left), FUNCTIONS)
-        alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
-        for upto, least in need.items():
-            matches[alive] += alike[alive, upto - BATCH:upto].sum(1)
-            alive = alive[matches[alive] >= least]
-        out = np.zeros(len(left), bool)
-        out[alive] = True
-        return pd.Series(out)
+    def likely(signatures: list[bytes], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        table = np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, FUNCTIONS)
+        out = np.zeros(len(first), bool)
+        for start in range(0, len(first), PAIRS_AT_ONCE):
+            a, b = first[start:start + PAIRS_AT_ONCE], second[start:start + PAIRS_AT_ONCE]
+            alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
+            for upto, least in need.items():
+                part = slice(upto - BATCH, upto)
+                matches[alive] += (table[a[alive], part] == table[b[alive], part]).sum(1)
+                alive = alive[matches[alive] >= least]
+            out[start + alive] = True
+        return out
 
     ordered = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    first = signatures.select(F.col("node").alias("a"), F.col("signature").alias("left"))
-    second = signatures.select(F.col("node").alias("b"), F.col("signature").alias("right"))
-    return ordered.join(first, "a").join(second, "b").where(likely("left", "right")).select("a", "b")
+    return pairs_where(ordered, signatures.select("node", F.col("signature").alias("value")), likely)
 
 
 def verified_links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -173,15 +199,18 @@ def verified_links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, percen
             sets, bounds = shingler.sets(batch.filter(pa.array(fresh, pa.bool_())).column("text"))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(set_hashes(sets, bounds)),
-                 pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(sets.view(np.int64)))],
-                ["node", "shingles"])
-
-    sets = texts.mapInArrow(collected, "node long, shingles array<long>").dropDuplicates(["node"])
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a") \
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-    shared = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - shared
-    return both.where(100 * shared >= percent * union).select("a", "b")
+                 pa.array([sets[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], ["node", "value"])
+
+    def similar(shingles: list[bytes], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        sets = [np.frombuffer(part, np.uint64) for part in shingles]
+        out = np.zeros(len(first), bool)
+        for row, (a, b) in enumerate(zip(first, second)):
+            own, other = sets[a], sets[b]
+            shared = np.count_nonzero(own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other)
+            out[row] = 100 * shared >= percent * (len(own) + len(other) - shared)
+        return out
+
+    return pairs_where(pairs, texts.mapInArrow(collected, "node long, value binary").dropDuplicates(["node"]), similar)
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
