@@ -354,7 +354,8 @@ def united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, carried: tuple[str, ...] = ("doc_id",),
+                   whole_characters: bool = False) -> DataFrame:
     """Cut every repeated passage out of the texts of ``docs`` (doc_id, text).
 
     Texts are UTF-8 bytes.  A byte goes when a string of ``length`` bytes that
@@ -364,6 +365,9 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, carried: tuple[
     enough.  Returns one row per input row: the ``carried`` columns, n_bytes,
     n_removed, n_spans (runs of removed bytes) and kept (binary, what is left).
 
+    With ``whole_characters``, the rest of a character that is cut in part goes too,
+    so that what is left is text.
+
     A null text is empty.  Rows with equal or null ids are separate texts.
     Other columns are ignored.
     """
@@ -382,7 +386,10 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, carried: tuple[
                 else:
                     gone = united([(s["first"], s["end"]) for s in spans or ()])
                 edges = [0, *(edge for span in gone for edge in span), len(text)]
-                kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                parts = [text[a:b] for a, b in zip(edges[::2], edges[1::2])]
+                if whole_characters:
+                    parts = [part.decode(errors="ignore").encode() for part in parts]
+                kept = b"".join(parts)
                 rows.append((len(text), len(text) - len(kept), len(gone), kept))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(

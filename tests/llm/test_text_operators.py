@@ -98,6 +98,15 @@ def test_repeats_match_all_windows(docs, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_cuts_leave_whole_characters(spark):
+    """Made-up texts: a repeated passage ends within a character, and U+FFFD is part of both."""
+    passage = "".join(chr(0x400 + n * 7 % 200) for n in range(120))
+    rows = [(1, "one \ufffd " + passage + "\u0451 tail one \ufffd"), (2, "\ufffd two " + passage + "\u0452 tail two")]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), whole_characters=True)
+    assert {r.doc_id: bytes(r.kept).decode() for r in got.collect()} == {
+        1: "one \ufffd tail one \ufffd", 2: "\ufffd two tail two"}
+
+
 def test_merge_keeps_order_and_shared_lengths():
     rng, runs, every = random.Random(4), [], []
     for _ in range(7):
