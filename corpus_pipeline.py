@@ -35,14 +35,20 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those in no language that the corpus names."""
+    """Drop documents without letters and those in no language that the corpus names.
+
+    Null and empty texts have no letters.  Rows without an id or a language are judged like others.
+    """
     filters = language.learn_languages(docs)
     found = language.identify_languages(docs.select(COLUMNS), filters)
     return numbered(found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("known") >= MIN_KNOWN_SHARE)))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of every group of near copies: that with the smallest id, if any has one."""
+    """Keep one row of every group of near copies: that with the smallest id, if any has one.
+
+    Null and empty texts are copies of nothing and stay.
+    """
     docs = with_row_keys(docs)
     order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW)
     found = near_duplicates.near_duplicates(docs.select(order.alias("doc_id"), "text"))
@@ -52,17 +58,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur elsewhere too; documents of which nothing is left go.
 
-    A character of which a cut leaves some bytes only goes as well.
+    A character of which a cut leaves some bytes only goes as well.  Null and empty texts stay, as empty ones.
     """
-    cut = repeats.remove_repeats(docs, carried=("doc_id", "lang", "source"))
-    left = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("n_removed") > 0, F.replace(left, F.lit("�"), F.lit(""))).otherwise(left)
-    return numbered(cut.withColumn("text", text).where("n_removed = 0 OR text <> ''")
+    cut = repeats.remove_repeats(docs, carried=("doc_id", "lang", "source"), whole_characters=True)
+    return numbered(cut.withColumn("text", F.col("kept").cast("string")).where("n_removed = 0 OR text <> ''")
                     .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark.  Null and empty texts hold none."""
     docs = with_row_keys(docs)
     held = decontamination.contaminated(docs.select(F.col(ROW).alias("doc_id"), "text"),
                                         jobs.table(spark, folder, "benchmark"))
@@ -70,7 +74,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
+    """Tokenize the documents and pack them into training sequences; of null and empty texts only the end mark."""
     return packing.pack_documents(docs, jobs.tokenizer_definition())
 
 
