@@ -11,7 +11,8 @@ from phrasemill.operators.links import (allow_list_coverage as coverage,
                                         allow_list_share_by_host as share_by_host,
                                         anchor_text_by_target as by_target,
                                         link_target_captures as target_captures,
-                                        nofollow_share_by_host as nofollow_share)
+                                        nofollow_share_by_host as nofollow_share,
+                                        uncrawled_link_targets as uncrawled_targets)
 from phrasemill.plans import phrase_stats, web
 from phrasemill.session import checkpoint_root
 from phrasemill.sources import tables
@@ -183,3 +184,8 @@ def anchor_phrase_host_spread(spark: SparkSession, folder: str) -> DataFrame:
 def link_target_captures(spark: SparkSession, folder: str) -> DataFrame:
     """What had been captured of each link's target when the link was seen."""
     return target_captures(_records(spark, folder))
+
+
+def uncrawled_link_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that followed links lead to but that were never captured."""
+    return uncrawled_targets(_records(spark, folder))

@@ -2,13 +2,14 @@
 
 import os
 import random
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from phrasemill.functions.urls import normalize_url
+from phrasemill.functions.urls import normalize_url, resolve_url
 from phrasemill.jobs import archive, querylog, web
 from phrasemill.operators.archive import response_captures
 from phrasemill.operators.asof import latest_known
@@ -38,6 +39,22 @@ def test_links_find_the_newest_earlier_capture(spark, folder):
     assert any(r[5] for r in got) and not all(r[5] for r in got)
 
 
+def test_uncrawled_targets_match_plain_python(spark, folder):
+    uris = {(r.warc_file, r.record_no): r.target_uri for r in tables.archive_records(spark, folder)
+            .where("warc_type = 'response' AND target_uri IS NOT NULL").select("warc_file", "record_no", "target_uri").collect()}
+    captured = {(u.partition("#")[0],) for u in uris.values()}
+    captured = {r.u for r in spark.createDataFrame(list(captured), "u string").select(normalize_url("u").alias("u")).collect()}
+    linking = defaultdict(set)
+    for r in web.page_anchors(spark, folder).collect():
+        uri = uris.get((r.warc_file, r.record_no))
+        if uri and (r.rel or "").lower() != "nofollow" and (target := resolve_url(uri, r.href)):
+            linking[target].add(uri)
+    want = {target: (len(pages), len({re.search("://([^/?#:]*)", u)[1].lower() for u in pages}))
+            for target, pages in linking.items() if target not in captured}
+    got = {r.target: (r.pages, r.hosts) for r in web.uncrawled_link_targets(spark, folder).collect()}
+    assert got == want and got
+
+
 def test_as_of_join_of_a_key_with_thousands_of_facts(spark):
     """Made-up times over two weeks, many of them equal."""
     rng = random.Random(3)
