@@ -8,6 +8,7 @@ from phrasemill.jobs.common import prepare
 from phrasemill.operators import archive
 from phrasemill.session import scratch_folder
 from phrasemill.sources import tables
+from phrasemill.sources.captures import read_capture_index, write_capture_index
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +46,16 @@ def crawl_volume_levels(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_folder(spark, "crawl-summary")
     archive.monthly_crawl_summary(_records(spark, folder)).write.parquet(path)
     return archive.crawl_volume_levels(spark.read.parquet(path))
+
+
+def crawl_volume_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl volume at every level of month, host and type, from a summary kept month by month."""
+    from phrasemill.plans.incremental import crawl_summary_by_month
+    return archive.crawl_volume_cube(crawl_summary_by_month(_records(spark, folder)))
+
+
+def capture_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup index of all captures, written as ordered text lines and read back."""
+    path = scratch_folder(spark, "capture-index")
+    write_capture_index(archive.capture_index(_records(spark, folder)), path)
+    return read_capture_index(spark, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from phrasemill.jobs.common import prepare
 from phrasemill.operators.intervals import daily_peaks
@@ -130,4 +131,10 @@ def related_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_session_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """The most search sessions open at once on each day."""
-    return daily_peaks(stats.query_sessions(_log(spark, folder)), "start_time", "end_time")
+    return daily_peaks(stats.query_sessions(_log(spark, folder)), "start_time", "end_time").drop("intervals")
+
+
+def peak_concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's search sessions and the most of them open at one moment."""
+    return daily_peaks(stats.query_sessions(_log(spark, folder)), "start_time", "end_time").select(
+        "day", F.col("intervals").alias("sessions"), F.col("peak").alias("peak_sessions"), "peak_time")

@@ -11,6 +11,7 @@ from phrasemill.operators.links import (allow_list_coverage as coverage,
                                         allow_list_share_by_host as share_by_host,
                                         anchor_text_by_target as by_target,
                                         link_target_captures as target_captures,
+                                        linked_captures_as_of as captures_as_of,
                                         nofollow_share_by_host as nofollow_share,
                                         uncrawled_link_targets as uncrawled_targets)
 from phrasemill.plans import phrase_stats, web
@@ -189,3 +190,18 @@ def link_target_captures(spark: SparkSession, folder: str) -> DataFrame:
 def uncrawled_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Pages that followed links lead to but that were never captured."""
     return uncrawled_targets(_records(spark, folder))
+
+
+def linked_captures_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Followed links with the capture of their target that was the newest at the time."""
+    return captures_as_of(_records(spark, folder))
+
+
+def recapture_phrase_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases that each recaptured page gained or lost."""
+    return phrase_stats.recapture_phrase_changes(_records(spark, folder))
+
+
+def spam_phrase_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each phrase marks pages missing from the allow-list."""
+    return phrase_stats.spam_phrase_markers(_records(spark, folder), _ids(spark, folder))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.html import payload_body_offset
+from phrasemill.functions.text import ascii_lower
 from phrasemill.functions.urls import host_of
 from phrasemill.operators.pages import POSITION
 from phrasemill.operators.sketches import LG_K
@@ -134,6 +135,15 @@ def crawl_volume_levels(summary: DataFrame) -> DataFrame:
     return levels.select("by_month", "by_host", "by_type", "month", "host", "warc_type", "records", "bytes", "distinct_urls")
 
 
+def crawl_volume_cube(summary: DataFrame) -> DataFrame:
+    """``crawl_volume_levels`` with each level named by the columns it is split by."""
+    used = F.concat_ws(",", F.when(F.col("by_month"), "month"), F.when(F.col("by_host"), "host"),
+                       F.when(F.col("by_type"), "warc_type"))
+    return crawl_volume_levels(summary).select(
+        F.when(used == "", "all").otherwise(used).alias("level"), "month", "host", "warc_type", "records",
+        F.coalesce("bytes", F.lit(0)).alias("bytes"), F.col("distinct_urls").cast("double").alias("distinct_uris"))
+
+
 def body_facts(records: DataFrame) -> DataFrame:
     """Per response position: body length and SHA-256 of the body bytes."""
     with_offset = responses(records).select(
@@ -155,6 +165,30 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
         .where(F.col("records") >= 2))
 
 
+def capture_index(records: DataFrame) -> DataFrame:
+    """What leads from a URL and a time to a record: one row per response with a host.
+
+    ``url_key`` starts with the host's labels from last to first, so that the pages of a
+    domain and its subdomains are neighbours; scheme, port and fragment are left out.
+    ``captured`` is the time as 14 digits.  Status and media type are null if the
+    HTTP header has none.
+    """
+    pages = responses(records).select(
+        *POSITION, "warc_date", "target_uri", host_of("target_uri").alias("host"), "payload",
+        payload_body_offset("payload").alias("offset")).where("host IS NOT NULL")
+    header = F.decode(F.expr("substring(payload, 1, offset)"), "ISO-8859-1")
+    path = F.regexp_extract("target_uri", "://[^/?#]*([^#]*)", 1)
+    status = F.get(F.split(F.regexp_extract(header, r"\A[^\r\n]*", 0), " "), F.lit(1))
+    media_type = F.btrim(F.regexp_extract(header, r"(?imd)^content-type:([^;\r\n]*)", 1), F.lit(" \t"))
+    return pages.select(
+        F.concat(F.array_join(F.reverse(F.split("host", r"\.")), ","), F.lit(")"),
+                 F.when(path.startswith("/"), "").otherwise("/"), path).alias("url_key"),
+        F.date_format("warc_date", "yyyyMMddHHmmss").alias("captured"), *POSITION,
+        F.when(status.rlike(r"\A[0-9]{3}\z"), status).cast("int").alias("status"),
+        F.when(media_type != "", ascii_lower(media_type)).alias("media_type"),
+        F.sha2(F.expr("substr(payload, offset + 1)"), 256).alias("body_sha256")).dropDuplicates(POSITION)
+
+
 def page_size_quantiles(records: DataFrame, probabilities=(0.5, 0.9, 0.99),
                         accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of response body sizes (one row per p)."""

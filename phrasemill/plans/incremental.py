@@ -12,7 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.operators.archive import CAPTURE_COLUMNS, latest_captures, response_captures
+from phrasemill.operators.archive import (CAPTURE_COLUMNS, latest_captures, monthly_crawl_summary,
+                                          response_captures)
 from phrasemill.operators.phrases import MIN_COUNT, as_count_table, count_phrases, frequent_phrases
 from phrasemill.plans.web import web_phrase_occurrences
 from phrasemill.session import scratch_folder
@@ -80,3 +81,20 @@ def latest_captures_by_month(records: DataFrame, path: str | None = None) -> Dat
     for month in _months(records):
         write_batch(latest_captures(response_captures(_month_batch(records, month))), path, str(month))
     return latest_captures(read_batches(spark, path, CAPTURE_SCHEMA).select(*CAPTURE_COLUMNS))
+
+
+# -- crawl volume -----------------------------------------------------------
+
+CRAWL_SUMMARY_SCHEMA = "month date, host string, warc_type string, records long, bytes long, urls binary"
+
+
+def crawl_summary_by_month(records: DataFrame, path: str | None = None) -> DataFrame:
+    """``monthly_crawl_summary``, stored in ``path`` one month at a time.
+
+    A further month reads its own records only, as the stored sketches of URLs merge.
+    """
+    spark = records.sparkSession
+    path = path or scratch_folder(spark, "crawl-summary")
+    for month in _months(records):
+        write_batch(monthly_crawl_summary(_month_batch(records, month)), path, str(month))
+    return read_batches(spark, path, CRAWL_SUMMARY_SCHEMA)

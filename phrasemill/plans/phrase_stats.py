@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from phrasemill.functions.entities import unescape_html
 from phrasemill.functions.text import normalize_phrase, split_on_colon, split_on_punctuation
 from phrasemill.functions.urls import host_of
+from phrasemill.operators.archive import responses
 from phrasemill.operators.cooccurrence import frequent_pairs
 from phrasemill.operators.pages import POSITION, scan_records
 from phrasemill.operators.phrases import (MIN_COUNT, count_phrases, frequent_phrases, page_texts,
                                           sort_by_count)
 from phrasemill.operators.ranking import top_k_per_group, with_global_position
+from phrasemill.operators.timeline import with_previous
 from phrasemill.plans.web import count_all_phrases, web_phrase_counts, web_phrase_occurrences
 
 
@@ -161,3 +163,45 @@ def normalize_phrases_table(records: DataFrame) -> DataFrame:
 def count_phrases_table(records: DataFrame) -> DataFrame:
     """Every cleaned web phrase with its count, no minimum."""
     return sort_by_count(count_all_phrases(records).select("cnt", "text"))
+
+
+def recapture_phrase_changes(records: DataFrame) -> DataFrame:
+    """Phrases that a page gained or lost between one capture and the next.
+
+    Both captures of a pair send their phrases to the later one, with opposite signs,
+    so phrases that both have cancel out and no two pages are compared as a whole.
+    """
+    pages = responses(records).where("target_uri IS NOT NULL")
+    captures = pages.select(*POSITION, "target_uri", "warc_date", F.to_date("warc_date").alias("day")) \
+        .dropDuplicates(POSITION)
+    pairs = with_previous(captures, ["target_uri"], "day", ["warc_date", *POSITION], POSITION) \
+        .where("prev_warc_file IS NOT NULL")
+    sides = pairs.select("target_uri", F.struct(*POSITION).alias("later"), F.explode(F.array(
+        F.struct(*POSITION, F.lit(1).alias("sign")),
+        F.struct(F.col("prev_warc_file").alias("warc_file"), F.col("prev_record_no").alias("record_no"),
+                 F.lit(-1).alias("sign")))).alias("side")).select("target_uri", "later", "side.*")
+    phrases = web_phrase_occurrences(pages, *POSITION).where("text != ''").select(*POSITION, "text").distinct()
+    changes = phrases.join(sides, POSITION).groupBy("later", "target_uri", "text").agg(F.sum("sign").alias("sign"))
+    return changes.where("sign != 0").select(
+        "later.*", "target_uri", "text", F.when(F.col("sign") > 0, "added").otherwise("removed").alias("change"))
+
+
+def spam_phrase_markers(records: DataFrame, id_lines: DataFrame, min_pages: int = MIN_COUNT) -> DataFrame:
+    """How strongly each phrase marks pages that the allow-list leaves out.
+
+    ``log_odds`` compares the odds of having the phrase among unlisted and among listed
+    pages, half a page being added to each count; above 0 it marks unlisted ones.
+    """
+    identified = records.where("trec_id IS NOT NULL")
+    listed = id_lines.select("trec_id", F.lit(1).alias("listed")).distinct()
+    pages = identified.select("trec_id").distinct().join(listed, "trec_id", "left").na.fill(0, ["listed"])
+    all_pages, all_listed = pages.agg(F.count("*"), F.coalesce(F.sum("listed"), F.lit(0))).first()
+    phrases = web_phrase_occurrences(identified, "trec_id").where("text != ''").select("trec_id", "text").distinct()
+    counts = phrases.join(listed, "trec_id", "left").groupBy("text").agg(
+        F.count("listed").alias("listed_pages"), (F.count("*") - F.count("listed")).alias("unlisted_pages"))
+
+    def log_odds(having: str, total: int):
+        return F.log((F.col(having) + 0.5) / (F.lit(total) - F.col(having) + 0.5))
+
+    return counts.where(F.col("listed_pages") + F.col("unlisted_pages") >= min_pages).withColumn(
+        "log_odds", log_odds("unlisted_pages", all_pages - all_listed) - log_odds("listed_pages", all_listed))
