@@ -5,19 +5,23 @@ share a word shingle with an item can be similar to one at all, so those are
 placed where such a shingle lies in the item.  Each gets a 64-bit SimHash, and
 windows and items meet in an index of fingerprint blocks: with one block more
 than the radius, two fingerprints within the radius agree in at least one block.
+A window is only looked up among the blocks of the items that it shares a
+shingle with, so the work grows with such places and not with the size of the benchmark.
 Pairs within the radius are verified by the weighted similarity of
 their shingles.  Everything is built-in column expressions.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 RADIUS = 20                # a pair at 0.75 differs in about 11 of 64 bits, and in over 20 once in 600 times
-BROADCAST_SHINGLES = 50_000  # with more of them, a benchmark is joined by shuffling
+MARKS = 1 << 15            # 64-bit words of the bitmap that thins out shingles, 256 KB in all
 
 # The k-th bit is set when most shingles have it set.
 _SIMHASH = """aggregate(sequence(0, 63), 0L, (bits, k) -> bits | shiftleft(if(2 * aggregate(
@@ -56,6 +60,27 @@ def blocks(fingerprint: str, radius: int) -> Column:
                      for k, (a, b) in enumerate(zip(edges, edges[1:]))))
 
 
+def possible_hits(shingles: str, places: DataFrame) -> Column:
+    """(at, shingle, previous) of the ``shingles`` that may be among those of ``places``.
+
+    They are looked up in a bitmap whose size never grows.  The more shingles a benchmark
+    has, the more others pass as well, but none of its own is lost.
+    """
+    marks = [0] * MARKS
+    for word, bits in places.groupBy(F.pmod(F.shiftright("shingle", 6), F.lit(MARKS))) \
+            .agg(F.expr("bit_or(shiftleft(1L, cast(shingle & 63 AS int)))")).collect():
+        marks[word] = bits
+    bitmap = F.from_json(F.lit(json.dumps(marks)), "array<bigint>")
+
+    def marked(shingle: Column) -> Column:
+        word = F.get(bitmap, F.pmod(F.shiftright(shingle, 6), F.lit(MARKS)).cast("int"))
+        return F.getbit(word, shingle.bitwiseAND(F.lit(63)).cast("int")) == 1
+
+    found = F.filter(F.transform(shingles, lambda s, i: F.when(marked(s), i).otherwise(-1)), lambda i: i >= 0)
+    return F.transform(found, lambda i: F.struct(
+        i.alias("at"), F.get(shingles, i).alias("shingle"), F.when(i > 0, F.get(shingles, i - 1)).alias("previous")))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
                  radius: int = RADIUS) -> DataFrame:
     """Which texts of ``docs`` (doc_id, text) hold which items of ``benchmark`` (item_id, text).
@@ -71,27 +96,24 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     """
     items = benchmark.where("item_id IS NOT NULL").select("item_id", word_shingles(F.col("text")).alias("shingles")) \
         .where(F.size("shingles") > 0).withColumn("n", F.size("shingles")).distinct()
-    places = items.select("n", F.posexplode("shingles").alias("item_at", "shingle"), "shingles") \
-        .select("n", "item_at", "shingle", F.when(F.col("item_at") > 0, F.get("shingles", F.col("item_at") - 1))
-                .alias("before")).distinct()
-    texts = docs.select("doc_id", word_shingles(F.col("text")).alias("all"))
-    wanted = [str(r[0]) for r in places.select("shingle").distinct().limit(BROADCAST_SHINGLES + 1).collect()]
-    small = 0 < len(wanted) <= BROADCAST_SHINGLES
-    hint = F.broadcast if small else (lambda rows: rows)
-    if small:  # look the shingles up inside the row, and take the few found apart
-        found = F.expr(f"filter(transform(all, (s, i) -> if(s IN ({'L, '.join(wanted)}L), i, -1)), i -> i >= 0)")
-        # A plain explode would have Spark filter by the array's size first, and shingle every text twice.
-        hits = texts.select("doc_id", "all", found.alias("found")) \
-            .select("doc_id", "all", F.explode_outer("found").alias("at")) \
-            .withColumn("shingle", F.get("all", F.col("at")))
-    else:
-        hits = texts.select("doc_id", "all", F.posexplode("all").alias("at", "shingle"))
-    found = hits.join(hint(places), "shingle")
+    places = items.select("item_id", "n", F.posexplode("shingles").alias("item_at", "shingle"), "shingles") \
+        .select("item_id", "n", "item_at", "shingle",
+                F.when(F.col("item_at") > 0, F.get("shingles", F.col("item_at") - 1)).alias("before"))
+    # Texts are known by their hash, so copies are searched for windows together.
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    hits = texts.select("text_key", word_shingles(F.col("text")).alias("all")) \
+        .select("text_key", F.size("all").alias("size"), F.explode_outer(possible_hits("all", places)).alias("hit")) \
+        .select("text_key", "size", "hit.*")
     # Of shingles that follow each other in both texts, the first places the window.
-    first = F.col("before").isNull() | (F.col("at") == 0) | (F.get("all", F.col("at") - 1) != F.col("before"))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.size("all") - F.col("n")))
-    windows = found.where(first).select("doc_id", "n", start.alias("start"), "all") \
-        .select("doc_id", "n", "start", F.slice("all", F.col("start") + 1, F.col("n")).alias("shingles")).distinct()
+    first = F.col("before").isNull() | F.col("previous").isNull() | (F.col("previous") != F.col("before"))
+    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.col("size") - F.col("n")))
+    placed = hits.join(places, "shingle").where(first).select("text_key", "item_id", "n", start.alias("start")).distinct()
+    # Each text with windows is fetched once.
+    windows = texts.join(placed.groupBy("text_key").agg(F.collect_list(F.struct("item_id", "n", "start")).alias("placed")), "text_key") \
+        .select("doc_id", word_shingles(F.col("text")).alias("all"), "placed") \
+        .select("doc_id", F.explode(F.transform("placed", lambda w: F.struct(
+            w["item_id"].alias("item_id"), w["n"].alias("n"), w["start"].alias("start"),
+            F.slice("all", w["start"] + 1, w["n"]).alias("shingles")))).alias("window")).select("doc_id", "window.*")
 
     def indexed(rows: DataFrame) -> DataFrame:
         return numbered(rows).withColumn("key", F.explode(blocks("print", radius))) \
@@ -99,7 +121,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
 
     known = indexed(items).select("item_id", "n", "block", "value", F.col("print").alias("item_print"),
                                   F.col("shingles").alias("item_shingles"))
-    near = indexed(windows).join(hint(known), ["n", "block", "value"]) \
+    near = indexed(windows).join(known, ["item_id", "n", "block", "value"]) \
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
     shared = F.size(F.array_intersect("shingles", "item_shingles"))
     alike = shared / (F.size("shingles") + F.size("item_shingles") - shared)
