@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.llm import (conversations, decontamination, importance, language, licenses, manifest,
                             near_duplicates, packing, quality, repeats, sharding, toxicity, urls)
+from phrasemill.session import scratch_folder
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
@@ -61,8 +62,12 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The training shard of every document."""
-    return sharding.place_on_shards(table(spark, folder, "documents").select("doc_id", "source"), SHARDS)
+    """Every document written to its training shard, below the checkpoint folder, and where it was found there."""
+    path = scratch_folder(spark, "shards")
+    placed = sharding.place_on_shards(table(spark, folder, "documents"), SHARDS)
+    sharding.write_shards(placed, path)
+    return sharding.read_shards(spark, path, placed.schema).select(
+        "doc_id", "source", "slot", "shard", F.octet_length("text").alias("n_bytes"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import zlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLOTS = 65_537             # a prime
 SLOTS_PER_SHARD = 100      # at least; with more shards the table doubles
@@ -73,3 +74,8 @@ def write_shards(placed: DataFrame, path: str, rows_per_file: int = 1_000_000) -
     """Write placed rows to one folder per shard, in files of bounded size."""
     placed.hint("rebalance", "shard").write.option("maxRecordsPerFile", rows_per_file) \
         .partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all shards in ``path``; none if no row was written."""
+    return spark.read.schema(schema).parquet(path)
