@@ -18,9 +18,13 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasemill.plans.sizing import row_count_at_most
+from phrasemill.session import checkpoint_root
+
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 RADIUS = 20                # a pair at 0.75 differs in about 11 of 64 bits, and in over 20 once in 600 times
+BROADCAST_WINDOWS = 500_000  # with more of them, texts are shuffled to their windows
 MARKS = 1 << 15            # 64-bit words of the bitmap that thins out shingles, 256 KB in all
 
 # The k-th bit is set when most shingles have it set.
@@ -108,8 +112,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     first = F.col("before").isNull() | F.col("previous").isNull() | (F.col("previous") != F.col("before"))
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.col("size") - F.col("n")))
     placed = hits.join(places, "shingle").where(first).select("text_key", "item_id", "n", start.alias("start")).distinct()
+    checkpoint_root(docs.sparkSession)
+    placed = placed.checkpoint()
+    wanted = placed.groupBy("text_key").agg(F.collect_list(F.struct("item_id", "n", "start")).alias("placed"))
+    if row_count_at_most(placed, BROADCAST_WINDOWS) is not None:
+        wanted = F.broadcast(wanted)
     # Each text with windows is fetched once.
-    windows = texts.join(placed.groupBy("text_key").agg(F.collect_list(F.struct("item_id", "n", "start")).alias("placed")), "text_key") \
+    windows = texts.join(wanted, "text_key") \
         .select("doc_id", word_shingles(F.col("text")).alias("all"), "placed") \
         .select("doc_id", F.explode(F.transform("placed", lambda w: F.struct(
             w["item_id"].alias("item_id"), w["n"].alias("n"), w["start"].alias("start"),
