@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.operators.graph import connected_components, pagerank
 from phrasemill.operators.ranking import top_k_per_group, with_global_position
+from phrasemill.operators.products import in_order
 from phrasemill.operators.similarity import near_duplicate_pairs
 from phrasemill.operators.sketches import approx_distinct_phrases, heavy_hitters
 from phrasemill.operators.timeline import with_previous, with_running_count
@@ -135,6 +136,19 @@ def test_near_duplicates(spark):
     assert abs(got[("a", "c")] - len(sa & sc) / len(sa | sc)) < 1e-9
 
 
+def test_a_page_with_two_similar_texts_is_no_pair_of_its_own(spark):
+    text = [f"w{n}" for n in range(100)]
+    pages = [("a", " ".join(text)), ("a", " ".join(text + ["more"])), ("b", " ".join(text)), (None, " ".join(text[1:]))]
+    got = near_duplicate_pairs(spark.createDataFrame(pages, "record_id string, html string")).collect()
+    assert [tuple(r) for r in got] == [("a", "b", 1.0)]
+
+
+def test_numbers_sort_like_texts(spark):
+    texts = [(t,) for t in ["b", "é", "a", "", "b", "Z", None, "a b", "中"]]
+    got = in_order(spark.createDataFrame(texts, "text string").repartition(3), "text").collect()
+    assert [r.text for r in sorted(got, key=lambda r: r.id)] == ["", "Z", "a", "a b", "b", "é", "中"]
+
+
 def test_recent_previous_across_chunks(spark):
     import datetime
     from phrasemill.operators.timeline import with_recent_previous
