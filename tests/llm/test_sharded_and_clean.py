@@ -81,3 +81,16 @@ def test_items_of_a_large_benchmark_in_long_texts(spark):
         spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string"),
         spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(items)], "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id): round(r.similarity, 6) for r in got} == want and len(want) > 15
+
+
+def test_windows_where_no_part_lies_as_in_the_item(spark):
+    """Made-up words: the item's parts are swapped, alone, within a text and at its end."""
+    item = [f"w{n}" for n in range(120)]
+    filler = [f"fill{n}" for n in range(200)]
+    swapped = item[60:] + item[:60]
+    texts = [swapped, filler + swapped + filler, filler + swapped, filler + item[60:] + filler + item[:60]]
+    got = decontamination.contaminated(
+        spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string"),
+        spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word, round(r.similarity, 6)) for r in got} == \
+        {(n, first, round(112 / 120, 6)) for n, first in enumerate([0, 200, 200])}
