@@ -5,6 +5,7 @@ import random
 import pytest
 
 from phrasemill.functions.entities import unescape_html4
+from phrasemill.functions import html
 from phrasemill.functions.html import body_offset, decode_body, decode_payload, payload_body_offset, scan_page
 from phrasemill.functions.urls import resolve_url
 
@@ -147,3 +148,13 @@ def test_normalize_url(spark):
     got = [r.n for r in spark.createDataFrame(rows, "u string")
            .select(normalize_url("u").alias("n")).collect()]
     assert got == ["http://www.example.test/Path?Q=1#F", "https://h.example", "no scheme"]
+
+
+def test_pages_scanned_in_slices(monkeypatch):
+    import pyarrow as pa
+    pages = [None, b"", *(b"<title>%d</title><a href=x>%d</a>" % (n, n) for n in range(50))]
+    whole = html.scanned_in_slices(pa.array(pages), html.page_of)
+    monkeypatch.setattr(html, "SLICE_BYTES", 100)
+    assert html.scanned_in_slices(pa.array(pages), html.page_of) == whole
+    assert whole.to_pylist() == [html.page_of(page) for page in pages]
+    assert len(html.scanned_in_slices(pa.array([], pa.binary()), html.page_of)) == 0
