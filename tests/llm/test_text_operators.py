@@ -83,6 +83,23 @@ def test_bayesian_pruning_keeps_similar_pairs():
     assert need[near_duplicates.FUNCTIONS] > 0.5 * near_duplicates.FUNCTIONS
 
 
+def test_crowded_buckets_give_each_likely_pair_once(spark, monkeypatch):
+    """All share two crowded bands; only those with the same origin are alike."""
+    monkeypatch.setattr(near_duplicates, "CELL_NODES", 7)
+    rng, size = np.random.default_rng(5), near_duplicates.FUNCTIONS
+    origins = rng.integers(0, 1 << 32, (12, size), np.uint64).astype(np.uint32)
+    table = np.where(rng.random((48, size)) < 0.93, np.repeat(origins, 4, 0), rng.integers(0, 1 << 32, (48, size)))
+    table = table.astype(np.uint32)
+    table[:, :2 * near_duplicates.BAND] = origins[0, :2 * near_duplicates.BAND]
+    classes = spark.createDataFrame([(n, row.tobytes()) for n, row in enumerate(table)], "node long, signature binary")
+    members = spark.createDataFrame(
+        [(100 + band, band, n, n - n % 2, 50 if n < 44 else 500, 48) for band in (0, 1) for n in range(48)],
+        "bucket long, band int, node long, component long, n_shingles long, size long")
+    got = [tuple(sorted(pair)) for pair in near_duplicates.crowded_pairs(members, classes, 75).collect()]
+    want = [(a, b) for b in range(48) for a in range(b) if a // 4 == b // 4 and a // 2 != b // 2]
+    assert sorted(got) == sorted(want)
+
+
 def test_repeats_match_all_windows(docs, nothing):
     data = [(t or "").encode() for t in texts()]
     windows = Counter(t[i:i + 200] for t in data for i in range(len(t) - 199))
