@@ -100,6 +100,25 @@ def test_crowded_buckets_give_each_likely_pair_once(spark, monkeypatch):
     assert sorted(got) == sorted(want)
 
 
+def test_crowded_buckets_return_links_only(spark, monkeypatch):
+    """All share 100 shingles of about 120, which is likely but not enough; families of three share nearly all."""
+    monkeypatch.setattr(near_duplicates, "CELL_NODES", 25)
+    rng = np.random.default_rng(6)
+    draw = lambda n: rng.integers(0, 1 << 63, n).astype(np.uint64)
+    core, family = draw(100), [draw(20) for _ in range(20)]
+    sets = [np.sort(np.concatenate([core, family[n // 3], draw(1)])) for n in range(60)]
+    signatures = near_duplicates.MinHasher(near_duplicates.FUNCTIONS).signatures(
+        np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    classes = spark.createDataFrame([(n, 121, row.tobytes(), part.tobytes()) for n, (row, part) in enumerate(zip(signatures, sets))],
+                                    "node long, n_shingles long, signature binary, value binary")
+    members = near_duplicates.divided_buckets(near_duplicates.shared_bands(classes).withColumn("component", F.col("node")))
+    likely = near_duplicates.crowded_pairs(members, classes, 75).count()
+    links = near_duplicates.crowded_pairs(members, classes, 75, classes.select("node", "value")).collect()
+    assert likely > 1000 and len(links) <= 60
+    assert all(a // 3 == b // 3 for a, b in links)
+    assert all(len({n for pair in links for n in pair if n // 3 == k}) == 3 for k in range(20))
+
+
 def test_repeats_match_all_windows(docs, nothing):
     data = [(t or "").encode() for t in texts()]
     windows = Counter(t[i:i + 200] for t in data for i in range(len(t) - 199))
