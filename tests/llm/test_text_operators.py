@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -66,6 +67,20 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_remove_their_shuffles(spark):
+    def shuffles():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name.split("_")[1] for root in disk.localDirsString() for _, _, names in os.walk(root)
+                for name in names if name.startswith("shuffle_")}
+
+    docs = spark.createDataFrame([(n, f"one two three four five six seven {n // 2}") for n in range(40)], "doc_id long, text string")
+    before = shuffles()
+    near_duplicates.near_duplicates(docs)
+    time.sleep(3)  # files are removed in the background
+    # A task that is cancelled late may still leave a file of its own.
+    assert len(shuffles() - before) <= 3
+
+
 def test_near_copies_without_an_id_join_groups(spark):
     """The middle text alone is close enough to both others."""
     words = [f"w{n}" for n in range(100)]
