phrase_cooccurrence: count each phrase's pairs in one task

Symptom: A few tasks each held millions of phrase pairs in memory, which spills to disk once the input grows, and most of the pairs were shuffled only to be dropped for being on fewer than three pages.
Evidence: On 0.09 GB, four tasks made all pairs, with up to 319 MB each, and wrote 12.1 million partial counts, of which 0.76 million pairs remained. Tasks were sized by the bytes of the phrase lists, not by the pairs made from them.
Fix: Each page sends a phrase together with the more common phrases of the page to the task that counts this phrase's pairs. The number of tasks follows from the number of pairs. Phrases on over a million pages are spread over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1640 -> 1277 s, shuffle 2.91 -> 1.87 GB, spill 1.77 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 54 -> 60 s, peak JVM execution memory of a task 1107 -> 246 MB; at 6 GB of input CPU 8235 -> 5634 s, shuffle 15.36 -> 13.56 GB, spill 11.30 -> 0.00 GB, read 5.19 -> 5.19 GB, longest task 250 -> 88 s, peak JVM execution memory of a task 2986 -> 741 MB; with hot keys, at 1 GB of input CPU 1577 -> 1179 s, shuffle 2.90 -> 1.88 GB, spill 1.78 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 59 -> 53 s, peak JVM execution memory of a task 1040 -> 246 MB.

@@ -2,7 +2,8 @@
 
 A group with n items has about n * n / 2 pairs, so items in too few groups go
 first, equal groups are counted together, and the pairs of large groups are made
-block by block in different tasks.
+block by block in different tasks.  Most pairs share too few groups.  One task
+counts all pairs led by an item, so such pairs are dropped where they are made.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from phrasemill.plans.sizing import bounded_for_broadcast
 
-BLOCK = 256                # items; a task makes at most BLOCK * BLOCK pairs at a time
+BLOCK = 256                # items; a row holds at most BLOCK pairs
+TASK_PAIRS = 1_000_000     # pairs that a task counts, which bound its memory
+HOT_GROUPS = 1_000_000     # several tasks count the pairs led by an item in more groups
 BROADCAST_ROWS = 1_000_000
 
 
@@ -22,23 +25,42 @@ def frequent_pairs(members: DataFrame, least: int = 3) -> DataFrame:
     ``members`` are (page, text), each pair once, and are read twice.  Returns (a,
     b, groups) with a < b by code point.
     """
-    items = members.groupBy("text").agg(F.count("*").alias("n")).where(F.col("n") >= least) \
-        .select("text", F.monotonically_increasing_id().alias("id")).checkpoint()
+    # The rarer item gets the lower id and leads the pair, so a very common one leads few.
+    items = members.groupBy("text").agg(F.count("*").alias("n")).where(F.col("n") >= least).orderBy("n", "text") \
+        .select("text", "n", F.monotonically_increasing_id().alias("id")).checkpoint()
+    first_hot = items.where(F.col("n") > HOT_GROUPS).agg(F.min("id")).first()[0]
+    items = items.drop("n")
     known = bounded_for_broadcast(items, BROADCAST_ROWS) or items
     sets = members.join(known, "text").groupBy("page").agg(F.array_sort(F.collect_list("id")).alias("ids")) \
-        .groupBy("ids").agg(F.count("*").alias("n"))
+        .groupBy("ids").agg(F.count("*").alias("n")).where(F.size("ids") > 1).checkpoint()
+    size = F.size("ids").cast("long")
+    tasks = (sets.agg(F.sum(size * (size - 1))).first()[0] or 0) // (2 * TASK_PAIRS) + 1
 
     last = F.floor((F.size("ids") - 1) / BLOCK).cast("int")
-    blocks = sets.where(F.size("ids") > 1) \
-        .select("n", "ids", F.explode(F.sequence(F.lit(0), last)).alias("i")) \
+    blocks = sets.select("n", "ids", F.explode(F.sequence(F.lit(0), last)).alias("i")) \
         .select("n", "ids", "i", F.explode(F.sequence("i", last)).alias("j")) \
         .select("n", F.slice("ids", F.col("i") * BLOCK + 1, BLOCK).alias("left"),
                 F.slice("ids", F.col("j") * BLOCK + 1, BLOCK).alias("right"))
-    pairs = blocks.repartition(F.xxhash64("left", "right")) \
+    led = blocks.repartition(F.xxhash64("left", "right")) \
         .select("n", "right", F.explode("left").alias("x")) \
-        .select("n", "x", F.explode("right").alias("y")).where("x < y") \
-        .groupBy("x", "y").agg(F.sum("n").alias("groups")).where(F.col("groups") >= least)
+        .select("n", "x", F.slice("right", F.array_position("right", F.col("x")) + 1, BLOCK).alias("later")) \
+        .where(F.size("later") > 0)
+
+    enough = F.col("groups") >= least
+    if first_hot is None:
+        pairs = _counted(led, tasks, "x")
+    else:
+        hot = F.col("x") >= first_hot
+        parts = led.withColumn("part", F.when(hot, F.pmod(F.xxhash64("later"), F.lit(tasks))).otherwise(0))
+        pairs = _counted(parts, tasks, "x", "part").where(hot | enough) \
+            .groupBy("x", "y").agg(F.sum("groups").alias("groups"))
 
     first, second = (known.select(F.col("id").alias(key), F.col("text").alias(name)) for key, name in (("x", "p"), ("y", "q")))
-    return pairs.join(first, "x").join(second, "y") \
+    return pairs.where(enough).join(first, "x").join(second, "y") \
         .select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"), "groups")
+
+
+def _counted(led: DataFrame, tasks: int, *by: str) -> DataFrame:
+    """The groups of each pair, counted where the rows of its ``by`` columns meet."""
+    return led.repartition(tasks, *by).select("n", *by, F.explode("later").alias("y")) \
+        .groupBy(*by, "y").agg(F.sum("n").alias("groups"))
