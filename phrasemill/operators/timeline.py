query_reformulations: find the previous query while sessions are made

Symptom: The query shuffled over ten times as much as it read: it scanned the search log twice and dealt its lines out by user and hour three times.
Evidence: On 0.02 GB, these three shuffles wrote 151 of 222 MB. One was for session gaps, one for session counts, and one to find each search's previous query, although all three need the same lines in the same order.
Fix: The pass that finds session gaps also orders lines of one second by their query and keeps the previous query. Session counts then reuse its shuffle. The separate step that removed repeated searches is no longer needed, as a repeated line follows its own query.
Effect: at 1 GB of input CPU 573 -> 467 s, shuffle 2.33 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.17 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 612 -> 411 MB; at 6 GB of input CPU 2182 -> 1550 s, shuffle 14.46 -> 8.99 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.00 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 772 -> 445 MB; with hot keys, at 1 GB of input CPU 552 -> 446 s, shuffle 2.39 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.15 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 612 -> 411 MB.

@@ -49,7 +49,9 @@ def with_running_count(df: DataFrame, key: list[str], chunk: str, order: list[st
                        flag: str, name: str) -> DataFrame:
     """Add ``name``: the number of rows with ``flag`` true from the key's first
     row up to this one, rows tied with it in ``order`` included (so tied rows
-    always get the same count)."""
+    always get the same count).  Rows without a chunk are dropped."""
+    # Dropped before both uses of the rows, which can then share one shuffle.
+    df = df.where(F.col(chunk).isNotNull())
     as_int = F.col(flag).cast("long")
     inner = (Window.partitionBy(*key, chunk).orderBy(*order)
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))

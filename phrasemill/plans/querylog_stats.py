@@ -52,21 +52,23 @@ def well_formed(log: DataFrame) -> DataFrame:
 
 
 def _sessionized(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-                 keep_chunk: bool = False) -> DataFrame:
+                 then_by: list | None = None, carry: list[str] | None = None) -> DataFrame:
     """Well-formed lines with ``session_no`` (1-based per user).
 
     A line starts a session when the user's previous line is more than the
     gap earlier; only predecessors within the gap matter, so they are found
-    inside (user, hour) chunks (see ``operators.timeline``).  The rows come
-    out partitioned by (user, chunk); ``keep_chunk`` keeps the ``_chunk``
-    column so later steps can group on it without another shuffle.
+    inside (user, hour) chunks (see ``operators.timeline``).  Lines of one
+    time are ordered by ``then_by``.  ``prev_session_no`` is the session of the
+    previous line; within one session, ``prev_<c>`` has that line's value of
+    each ``carry`` column.
     """
     prev = with_recent_previous(well_formed(log), ["user_id"], "ts", gap_seconds,
-                                ["ts"], ["ts"])
+                                ["ts", *(then_by or [])], ["ts", *(carry or [])])
     gap = F.unix_micros("ts") - F.unix_micros("prev_ts")
     starts = prev.withColumn("_start", F.col("prev_ts").isNull() | (gap > gap_seconds * 1_000_000))
     numbered = with_running_count(starts, ["user_id"], "_chunk", ["ts"], "_start", "session_no")
-    return numbered.drop("prev_ts", "_start", *([] if keep_chunk else ["_chunk"]))
+    return numbered.withColumn("prev_session_no", F.col("session_no") - F.col("_start").cast("int")) \
+        .drop("prev_ts", "_start", "_chunk")
 
 
 def query_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -89,17 +91,10 @@ def query_reformulations(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     time, then text, a line without query text sorting last; such a line
     breaks the chain, since it matches no text on either side.
     """
-    # The chunk follows from the time, so keeping it in the distinct keys
-    # changes nothing but lets the rows stay where the sessionizer put them.
-    searches = (_sessionized(log, gap_seconds, keep_chunk=True)
-                .select("user_id", "_chunk", "session_no", "ts", "query").distinct()
-                .drop("_chunk")
-                .withColumn("_no_text", F.col("query").isNull()))
-    # Consecutive searches of one session are at most the gap apart.
-    prev = with_recent_previous(searches, ["user_id"], "ts", gap_seconds,
-                                ["ts", "_no_text", "query"], ["query", "session_no"])
-    moves = prev.where((F.col("prev_session_no") == F.col("session_no"))
-                       & (F.col("prev_query") != F.col("query")))
+    # Lines of one search follow each other, so only its first has another query before it.
+    lines = _sessionized(log, gap_seconds, [F.col("query").asc_nulls_last()], ["query"])
+    moves = lines.where((F.col("prev_session_no") == F.col("session_no"))
+                        & (F.col("prev_query") != F.col("query")))
     return moves.groupBy(F.col("prev_query").alias("from_query"),
                          F.col("query").alias("to_query")).agg(
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("user_id").alias("users"))

@@ -34,3 +34,14 @@ def test_no_single_partition_windows_over_rows(spark, sf001):
     assert singles
     for i in singles:
         assert "HashAggregate(keys=[_part" in lines[i + 1]
+
+
+def test_reformulations_scan_the_log_once(spark, sf001):
+    moves = querylog.query_reformulations(spark, sf001)
+    moves.collect()
+    plan = _plan(moves).split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
+    assert plan.count("ReusedExchange") == 1
+    # the lines themselves are shuffled once; the rest are counts by chunk and by query
+    by_chunk = [line for line in plan.split("\n") if " Exchange hashpartitioning(user_id" in line and "_chunk" in line]
+    assert len(by_chunk) <= 2

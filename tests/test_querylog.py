@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phrasemill.plans import querylog
-from phrasemill.plans.querylog_stats import query_log_audit
+from phrasemill.plans.querylog_stats import query_log_audit, query_reformulations
 from phrasemill.sources.tables import QUERY_LOG_SCHEMA
 from phrasemill.sources.text import read_query_log
 
@@ -128,3 +128,15 @@ def test_heldout_sample_of_the_log_keeps_its_promises(spark, folder):
     spread = sum(p * (1 - p) for _, p in rare) ** 0.5
     n_kept = sum(1 for t, _ in rare if t in kept)
     assert abs(n_kept - expected) <= 4 * spread + 1e-9
+
+
+def test_reformulations_of_repeated_textless_and_late_lines(spark):
+    # Search-log lines made up for this test.
+    lines = [("1", "a", "10:00:00"), ("1", "a", "10:00:00"), ("1", "b", "10:00:00"), ("1", "b", "10:20:00"),
+             ("1", "c", "10:50:00"), ("1", "b", "11:20:00"), ("1", "c", "11:50:01"),
+             ("2", "a", "09:59:59"), ("2", "b", "10:00:00"), ("2", None, "10:00:00"), ("2", "a", "10:01:00"),
+             ("2", "", "10:02:00"), ("2", "A", "10:03:00"), ("2", "b", None), ("x", "b", "10:04:00")]
+    log = spark.createDataFrame([(user, query, time and f"2006-03-01 {time}", None, None) for user, query, time in lines],
+                                QUERY_LOG_SCHEMA)
+    got = {(r.from_query, r.to_query): (r.transitions, r.users) for r in query_reformulations(log).collect()}
+    assert got == {("a", "b"): (2, 2), ("b", "c"): (1, 1), ("c", "b"): (1, 1), ("a", ""): (1, 1), ("", "A"): (1, 1)}
