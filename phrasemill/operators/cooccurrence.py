@@ -15,6 +15,7 @@ from phrasemill.plans.sizing import bounded_for_broadcast
 
 BLOCK = 256                # items; a row holds at most BLOCK pairs
 TASK_PAIRS = 1_000_000     # pairs that a task counts, which bound its memory
+WRITER_SHARE = 4           # times TASK_PAIRS: pairs that a task sends to be counted
 HOT_GROUPS = 1_000_000     # several tasks count the pairs led by an item in more groups
 BROADCAST_ROWS = 1_000_000
 
@@ -41,7 +42,8 @@ def frequent_pairs(members: DataFrame, least: int = 3) -> DataFrame:
         .select("n", "ids", "i", F.explode(F.sequence("i", last)).alias("j")) \
         .select("n", F.slice("ids", F.col("i") * BLOCK + 1, BLOCK).alias("left"),
                 F.slice("ids", F.col("j") * BLOCK + 1, BLOCK).alias("right"))
-    led = blocks.repartition(F.xxhash64("left", "right")) \
+    # A shuffle into many parts buffers the rows that a task writes, so few may come from each.
+    led = blocks.repartition(tasks // WRITER_SHARE + 1, F.xxhash64("left", "right")) \
         .select("n", "right", F.explode("left").alias("x")) \
         .select("n", "x", F.slice("right", F.array_position("right", F.col("x")) + 1, BLOCK).alias("later")) \
         .where(F.size("later") > 0)
